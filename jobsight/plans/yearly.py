@@ -40,7 +40,9 @@ def write_by_stem_group(completed: DataFrame, path: str) -> DataFrame:
     rows = yearly.group_folder(completed)
     write_partitioned(rows, path, fmt="parquet", partition_by=("folder",))
     spark = completed.sparkSession
-    return spark.read.parquet(path).select(*SPLIT_COLUMNS)
+    # Read with the written schema: a year with no rows leaves no part files,
+    # and the result is then an empty table rather than a schema error.
+    return spark.read.schema(rows.schema).parquet(path).select(*SPLIT_COLUMNS)
 
 
 def split_by_stem_group(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
