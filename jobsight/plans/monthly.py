@@ -130,9 +130,12 @@ def run_monthly_job(
     staged = stage_narrow(spark, narrow, out_dir)
     tables = summary_tables(staged, data)
     written = write_tables(tables, out_dir)
-    done = staged.select("period").distinct().withColumn(
-        "completed_at", F.lit(datetime.now(timezone.utc).isoformat())
-    )
+    # Every period the run covered is done, including one whose postings hold
+    # no STEM rows (it has nothing to write but must not stay pending).
+    covered = _input_periods(data)
+    if periods is not None:
+        covered = covered.filter(F.col("period").isin([F.lit(p).cast("date") for p in periods]))
+    done = covered.withColumn("completed_at", F.lit(datetime.now(timezone.utc).isoformat()))
     done.write.mode("append").parquet(f"{out_dir}/{COMPLETION_TABLE}")
     log.info("monthly job wrote %d tables to %s", len(written), out_dir)
     return written
@@ -148,11 +151,16 @@ def completed_periods(spark: SparkSession, out_dir: str) -> DataFrame:
         return spark.createDataFrame([], "period date")
 
 
+def _input_periods(data: DataFolder) -> DataFrame:
+    """Distinct dated periods of the posting files (a one-column scan)."""
+    periods = data.postings().select(period_of_file(F.col("source_file")).alias("period"))
+    return periods.filter(F.col("period").isNotNull()).distinct()
+
+
 def pending_periods(spark: SparkSession, data_dir: str, out_dir: str) -> list[str]:
     """Periods present in the input but not recorded as complete."""
-    data = DataFolder(spark, data_dir)
-    present = data.postings().select(period_of_file(F.col("source_file")).alias("period")).distinct()
-    todo = present.filter(F.col("period").isNotNull()).join(
+    present = _input_periods(DataFolder(spark, data_dir))
+    todo = present.join(
         completed_periods(spark, out_dir), "period", "left_anti"
     )
     return sorted(str(r[0]) for r in todo.collect())
