@@ -51,6 +51,14 @@ def educator_cohort(postings: DataFrame, lookup: DataFrame) -> DataFrame:
     return postings.join(codes.select("soc_code"), "soc_code", "left_semi")
 
 
+def stem_or_educator_cohort(postings: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Postings in either cohort (each kept once): the union the STEM and
+    educator reports draw from."""
+    clean = clean_stem_lookup(lookup)
+    codes = _matchable(clean.filter("is_stem OR is_educator"), "soc_code")
+    return postings.join(codes.select("soc_code"), "soc_code", "left_semi")
+
+
 def join_stem_groups(
     postings: DataFrame, lookup: DataFrame, how: str = "left", stem_only: bool = False
 ) -> DataFrame:

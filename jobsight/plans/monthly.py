@@ -23,7 +23,7 @@ from jobsight.functions.dates import period_of_file
 from jobsight.operators import cleaning, geography, hard_to_fill, lookups, summaries
 from jobsight.session import new_run_dir
 from jobsight.sources.sinks import manifest, write_partitioned, write_tables
-from jobsight.sources.tables import DataFolder
+from jobsight.sources.tables import DataFolder, as_folder
 
 log = logging.getLogger(__name__)
 
@@ -123,7 +123,7 @@ def run_monthly_job(
     """Build and write the 22 tables for all periods (or only ``periods``,
     given as 'YYYY-MM-DD' month starts).  Completion is recorded only after
     every table is written."""
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     narrow = narrow_stem_postings(data)
     if periods is not None:
         narrow = narrow.filter(F.col("period").isin([F.lit(p).cast("date") for p in periods]))
@@ -159,7 +159,7 @@ def _input_periods(data: DataFolder) -> DataFrame:
 
 def pending_periods(spark: SparkSession, data_dir: str, out_dir: str) -> list[str]:
     """Periods present in the input but not recorded as complete."""
-    present = _input_periods(DataFolder(spark, data_dir))
+    present = _input_periods(as_folder(spark, data_dir))
     todo = present.join(
         completed_periods(spark, out_dir), "period", "left_anti"
     )

@@ -1,5 +1,6 @@
 """Runnable posting jobs: each takes ``(spark, data_dir)`` and returns a
-DataFrame over the whole posting table of that folder.
+DataFrame over the whole posting table of that folder.  ``data_dir`` may
+also be a built ``DataFolder`` (a staged one, for jobs that share a scan).
 
 The shared steps are ``base_postings`` (period and occupation codes) and
 ``stem_postings`` (the STEM cohort).  All derivations are lazy column
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.operators import cleaning, geography, hard_to_fill, lookups, summaries
-from jobsight.sources.tables import STANDARD_POSTING_COLUMNS, DataFolder
+from jobsight.sources.tables import STANDARD_POSTING_COLUMNS, DataFolder, as_folder
 
 PASS = ["job_id", "source_file"]
 
@@ -33,79 +34,79 @@ def stem_postings(data: DataFolder) -> DataFrame:
 
 
 def hourly_pay_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().transform(cleaning.with_hourly_pay_range)
+    df = as_folder(spark, data_dir).postings().transform(cleaning.with_hourly_pay_range)
     return df.select(*PASS, "pay_min_hr", "pay_max_hr")
 
 
 def hourly_pay_midpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().transform(cleaning.with_hourly_pay_midpoint)
+    df = as_folder(spark, data_dir).postings().transform(cleaning.with_hourly_pay_midpoint)
     return df.select(*PASS, "hourly_pay")
 
 
 def compact_occupation_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().transform(cleaning.with_compact_occupation_code)
+    df = as_folder(spark, data_dir).postings().transform(cleaning.with_compact_occupation_code)
     return df.select(*PASS, "onet_code_normalized")
 
 
 def ghost_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().transform(cleaning.with_ghost_flag)
+    df = as_folder(spark, data_dir).postings().transform(cleaning.with_ghost_flag)
     return df.select(*PASS, "ghostjob", "is_ghost_job")
 
 
 def remote_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().transform(cleaning.with_remote_flag)
+    df = as_folder(spark, data_dir).postings().transform(cleaning.with_remote_flag)
     return df.select(*PASS, "remote_flag", "is_remote_job")
 
 
 def clean_education(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().transform(cleaning.with_clean_education)
+    df = as_folder(spark, data_dir).postings().transform(cleaning.with_clean_education)
     return df.select(*PASS, "education_clean")
 
 
 def clean_experience_license(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().transform(cleaning.with_clean_experience_license)
+    df = as_folder(spark, data_dir).postings().transform(cleaning.with_clean_experience_license)
     return df.select(*PASS, "experience_clean", "license_clean")
 
 
 def work_mode_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().transform(cleaning.with_work_mode_flags)
+    df = as_folder(spark, data_dir).postings().transform(cleaning.with_work_mode_flags)
     return df.select(*PASS, "is_remote", "is_onsite")
 
 
 def occupation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().transform(cleaning.with_occupation_codes)
+    df = as_folder(spark, data_dir).postings().transform(cleaning.with_occupation_codes)
     return df.select(*PASS, "onet_raw", "onet_norm", "soc_code")
 
 
 def text_geo_hygiene(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().transform(cleaning.with_geo_hygiene)
+    df = as_folder(spark, data_dir).postings().transform(cleaning.with_geo_hygiene)
     return df.select(*PASS, "title", "description", "city", "zip")
 
 
 def open_seen_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().transform(cleaning.with_open_seen_dates)
+    df = as_folder(spark, data_dir).postings().transform(cleaning.with_open_seen_dates)
     return df.select(
         *PASS, "compiled_ts", "acquired_ts", "expired_ts", "ymd_open", "ymd_seen"
     )
 
 
 def post_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().transform(cleaning.with_post_age)
+    df = as_folder(spark, data_dir).postings().transform(cleaning.with_post_age)
     return df.select(*PASS, "post_age")
 
 
 def posting_age_clamped(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().transform(cleaning.with_posting_age_clamped)
+    df = as_folder(spark, data_dir).postings().transform(cleaning.with_posting_age_clamped)
     return df.select(*PASS, "posting_age_days")
 
 
 def ghost_job_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().select(*PASS, "ghostjob")
+    df = as_folder(spark, data_dir).postings().select(*PASS, "ghostjob")
     return cleaning.ghost_job_views(df).select("view", *PASS, "ghostjob")
 
 
 def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = DataFolder(spark, data_dir).postings().transform(cleaning.clean_postings)
+    df = as_folder(spark, data_dir).postings().transform(cleaning.clean_postings)
     return df.select(
         *PASS,
         "posting_age_days",
@@ -127,7 +128,7 @@ def load_postings(
     contains a match are kept; no match gives an empty table with the same
     columns.
     """
-    df = DataFolder(spark, data_dir).postings()
+    df = as_folder(spark, data_dir).postings()
     if file_pattern is not None:
         df = df.filter(F.regexp(F.col("source_file"), F.lit(file_pattern)))
     df = cleaning.with_clean_education(df, into="requirements_min_education")
@@ -143,7 +144,7 @@ def postings_by_file_pattern(
     the Parquet reader as a string filter); ``mode='regex'`` is a regular
     expression search anywhere in the name.
     """
-    df = DataFolder(spark, data_dir).postings()
+    df = as_folder(spark, data_dir).postings()
     name = F.col("source_file")
     if mode == "substring":
         df = df.filter(name.contains(pattern))
@@ -158,37 +159,37 @@ def postings_by_file_pattern(
 
 
 def clean_stem_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookups.clean_stem_lookup(DataFolder(spark, data_dir).stem_lookup())
+    return lookups.clean_stem_lookup(as_folder(spark, data_dir).stem_lookup())
 
 
 def stem_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     postings = data.postings().transform(cleaning.with_occupation_codes)
     return lookups.stem_cohort(postings, data.stem_lookup()).select(*PASS, "soc_code")
 
 
 def educator_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     postings = data.postings().transform(cleaning.with_occupation_codes)
     return lookups.educator_cohort(postings, data.stem_lookup()).select(*PASS, "soc_code")
 
 
 def join_stem_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     postings = data.postings().transform(cleaning.with_occupation_codes)
     joined = lookups.join_stem_groups(postings, data.stem_lookup())
     return joined.select(*PASS, "soc_code", "stem_group", "education")
 
 
 def join_job_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     postings = data.postings().transform(cleaning.with_occupation_codes)
     joined = lookups.join_job_zones(postings, data.job_zone_lookup())
     return joined.select(*PASS, "onet_norm", "job_zone")
 
 
 def join_state_fips(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     joined = lookups.join_state_fips(data.postings(), data.state_fips())
     return joined.select(*PASS, "state", "fips_code")
 
@@ -199,7 +200,7 @@ GEO_COLS = ["period", "geo_level", "state", "city", "zip"]
 
 
 def geo_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    cohort = stem_postings(DataFolder(spark, data_dir))
+    cohort = stem_postings(as_folder(spark, data_dir))
     return geography.geo_postings(cohort).select(*GEO_COLS, "postings_seen")
 
 
@@ -210,14 +211,14 @@ def _stem_grouped(data: DataFolder) -> DataFrame:
 
 
 def geo_stem_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     groups = lookups.stem_groups(data.stem_lookup())
     out = geography.geo_category_counts(_stem_grouped(data), "stem_group", groups)
     return out.select(*GEO_COLS, "stem_group", "postings")
 
 
 def geo_stem_age_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     groups = lookups.stem_groups(data.stem_lookup())
     out = geography.geo_category_age_stats(_stem_grouped(data), "stem_group", groups)
     return out.select(*GEO_COLS, "stem_group", "median_post_age", "mean_post_age")
@@ -228,14 +229,14 @@ def _zoned_stem(data: DataFolder) -> DataFrame:
 
 
 def geo_job_zone_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     zones = lookups.job_zones(data.job_zone_lookup())
     out = geography.geo_category_counts(_zoned_stem(data), "job_zone", zones)
     return out.select(*GEO_COLS, "job_zone", "postings")
 
 
 def geo_job_zone_age_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     zones = lookups.job_zones(data.job_zone_lookup())
     out = geography.geo_category_age_stats(_zoned_stem(data), "job_zone", zones)
     return out.select(*GEO_COLS, "job_zone", "median_post_age", "mean_post_age")
@@ -249,14 +250,14 @@ def _educator_grouped(data: DataFolder) -> DataFrame:
 
 
 def geo_educator_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     cats = lookups.educator_categories(data.stem_lookup())
     out = geography.geo_category_counts(_educator_grouped(data), "education", cats)
     return out.select(*GEO_COLS, "education", "postings")
 
 
 def geo_educator_age_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     cats = lookups.educator_categories(data.stem_lookup())
     out = geography.geo_category_age_stats(_educator_grouped(data), "education", cats)
     return out.select(*GEO_COLS, "education", "median_post_age", "mean_post_age")
@@ -266,19 +267,19 @@ def geo_educator_age_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def occupation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    cohort = stem_postings(DataFolder(spark, data_dir))
+    cohort = stem_postings(as_folder(spark, data_dir))
     return summaries.occupation_counts(cohort).select("period", "onet_norm", "postings")
 
 
 def occupation_job_zone_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     zones = lookups.job_zones(data.job_zone_lookup())
     out = summaries.occupation_job_zone_pivot(_zoned_stem(data), zones)
     return out.select("period", "onet_norm", "job_zone", "postings")
 
 
 def credential_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    cohort = stem_postings(DataFolder(spark, data_dir))
+    cohort = stem_postings(as_folder(spark, data_dir))
     return summaries.credential_counts(cohort).select("period", "credential", "value", "postings")
 
 
@@ -287,19 +288,19 @@ def _priced_stem(data: DataFolder) -> DataFrame:
 
 
 def pay_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = summaries.pay_by_occupation(_priced_stem(DataFolder(spark, data_dir)))
+    out = summaries.pay_by_occupation(_priced_stem(as_folder(spark, data_dir)))
     return out.select("period", "onet_norm", "n_with_pay", "median_min_hr", "median_max_hr")
 
 
 def approx_pay_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = summaries.approx_pay_by_occupation(_priced_stem(DataFolder(spark, data_dir)))
+    out = summaries.approx_pay_by_occupation(_priced_stem(as_folder(spark, data_dir)))
     return out.select(
         "period", "onet_norm", "n_with_pay", "approx_median_min_hr", "approx_median_max_hr"
     )
 
 
 def posting_age_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    aged = stem_postings(DataFolder(spark, data_dir)).transform(cleaning.with_open_seen_dates)
+    aged = stem_postings(as_folder(spark, data_dir)).transform(cleaning.with_open_seen_dates)
     out = summaries.posting_age_trends(aged)
     return out.select(
         "period", "month", "avg_posting_age", "median_posting_age", "postings_count"
@@ -311,21 +312,21 @@ def _national_stem(data: DataFolder) -> DataFrame:
 
 
 def daily_occupation_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = summaries.daily_occupation_series(_national_stem(DataFolder(spark, data_dir)))
+    out = summaries.daily_occupation_series(_national_stem(as_folder(spark, data_dir)))
     return out.select("period", "ymd_open", "onet_norm", "postings")
 
 
 def daily_total_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = summaries.daily_total_series(_national_stem(DataFolder(spark, data_dir)))
+    out = summaries.daily_total_series(_national_stem(as_folder(spark, data_dir)))
     return out.select("period", "ymd_open", "postings")
 
 
 def top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return summaries.top_n(stem_postings(DataFolder(spark, data_dir)), n)
+    return summaries.top_n(stem_postings(as_folder(spark, data_dir)), n)
 
 
 def qa_sample(spark: SparkSession, data_dir: str, size: int = 25) -> DataFrame:
-    cohort = stem_postings(DataFolder(spark, data_dir)).transform(cleaning.with_open_seen_dates)
+    cohort = stem_postings(as_folder(spark, data_dir)).transform(cleaning.with_open_seen_dates)
     return summaries.qa_sample(cohort, size).select("period", *summaries.QA_COLUMNS)
 
 
@@ -335,12 +336,12 @@ HTF_STATS = ["hard_to_fill_count", "avg_posting_age", "median_posting_age"]
 
 
 def hard_to_fill_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = hard_to_fill.hard_to_fill(stem_postings(DataFolder(spark, data_dir)))
+    out = hard_to_fill.hard_to_fill(stem_postings(as_folder(spark, data_dir)))
     return out.select("period", "onet_norm", *HTF_STATS)
 
 
 def hard_to_fill_by_geo(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = hard_to_fill.hard_to_fill_by_geo(stem_postings(DataFolder(spark, data_dir)))
+    out = hard_to_fill.hard_to_fill_by_geo(stem_postings(as_folder(spark, data_dir)))
     return out.select("period", "geo_level", "geo", "onet_norm", *HTF_STATS)
 
 
@@ -350,6 +351,6 @@ def top_occupation_per_geo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def htf_map_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     top = top_occupation_per_geo(spark, data_dir)
     return hard_to_fill.htf_map_table(top, data.state_fips(), data.boundary_areas())

@@ -4,16 +4,24 @@ Seven tables per geography level (postings, STEM groups, job zones,
 educator categories, and the three age pivots) built from shared cohorts,
 plus the daily series, pay, credentials and the review sample.  Each table
 covers the state, city and ZIP levels at once and is written partitioned by
-period, so the whole report is a dozen concurrent writes.
+period.
+
+Plan shape at scale: the raw postings are scanned once.  Rows of either
+cohort (STEM or educator) are kept with the posting columns the tables use
+(no description or job class) and written to the run folder; the twelve
+tables then read that narrow copy, so a lost executor or a later table
+never rescans the raw files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsight.operators import cleaning, lookups
 from jobsight.plans import postings as P
 from jobsight.session import new_run_dir
 from jobsight.sources.sinks import manifest, write_tables
+from jobsight.sources.tables import DataFolder, StagedFolder
 
 REPORT_TABLES = {
     "postings_seen": P.geo_postings,
@@ -30,9 +38,42 @@ REPORT_TABLES = {
     "qa_sample": P.qa_sample,
 }
 
+# Posting columns the report's tables read.
+REPORT_COLUMNS = [
+    "job_id",
+    "date_compiled",
+    "date_acquired",
+    "expired",
+    "expired_date",
+    "state",
+    "city",
+    "zipcode",
+    "classifications_onet_code",
+    "classifications_onet_code_25",
+    "title",
+    "ghostjob",
+    "parameters_salary_min",
+    "parameters_salary_max",
+    "parameters_salary_unit",
+    "requirements_min_education",
+    "requirements_experience",
+    "requirements_license",
+    "application_company",
+    "source_file",
+]
+
+
+def stage_report_postings(data: DataFolder, path: str) -> StagedFolder:
+    """Write the report's cohort rows once and return a folder reading them."""
+    base = data.postings().transform(cleaning.with_occupation_codes)
+    cohort = lookups.stem_or_educator_cohort(base, data.stem_lookup())
+    cohort.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(path)
+    return StagedFolder(data.spark, data.root, path)
+
 
 def build_geography_report(spark: SparkSession, data_dir: str, out_dir: str) -> list[str]:
-    tables = {name: job(spark, data_dir) for name, job in REPORT_TABLES.items()}
+    staged = stage_report_postings(DataFolder(spark, data_dir), f"{out_dir}/_cohort")
+    tables = {name: job(spark, staged) for name, job in REPORT_TABLES.items()}
     return write_tables(tables, out_dir)
 
 

@@ -129,6 +129,27 @@ class DataFolder:
         return self.table("tag_classes")
 
 
+def as_folder(spark: SparkSession, data: "str | DataFolder") -> DataFolder:
+    """A folder path, or an already built folder (such as a staged one)."""
+    return data if isinstance(data, DataFolder) else DataFolder(spark, data)
+
+
+class StagedFolder(DataFolder):
+    """A data folder whose postings were narrowed and written once elsewhere.
+
+    Lookups still come from ``root``; ``postings()`` reads the staged copy,
+    which holds a subset of the posting columns (the rest read as null).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, postings_path: str):
+        super().__init__(spark, root)
+        self.postings_path = postings_path
+
+    def postings(self) -> DataFrame:
+        staged = self.spark.read.parquet(self.postings_path)
+        return with_columns_if_absent(staged, POSTINGS_SCHEMA).select(*POSTINGS_SCHEMA.fieldNames())
+
+
 def read_lookup_csv(spark: SparkSession, path: str, renames: dict[str, str]) -> DataFrame:
     """Read a lookup CSV with a header, every column as text.
 

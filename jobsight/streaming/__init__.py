@@ -1 +1 @@
-
+"""The monthly job driven by a file stream (see ``monthly_stream``)."""

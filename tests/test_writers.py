@@ -93,3 +93,33 @@ def test_empty_year_reads_back_empty(spark, sf_small):
     out = yearly.split_by_stem_group(spark, sf_small, year=1999)
     assert out.count() == 0
     assert out.columns == ["folder", "state", "onet_norm", "stem_group", "total_htf", "avg_htf"]
+
+
+def _same_rows(a, b) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_report_tables_from_the_staged_cohort_equal_the_direct_jobs(spark, sf_small, scratch):
+    from jobsight.plans import report
+    from jobsight.sources.tables import DataFolder
+
+    staged = report.stage_report_postings(
+        DataFolder(spark, sf_small), os.path.join(scratch, "cohort")
+    )
+    for name, job in report.REPORT_TABLES.items():
+        assert _same_rows(job(spark, staged), job(spark, sf_small)), name
+
+
+def test_geography_report_manifest_counts_written_rows(spark, sf_small, scratch):
+    from jobsight.plans import postings, report
+    from jobsight.sources.sinks import manifest
+
+    out = os.path.join(scratch, "report")
+    written = report.build_geography_report(spark, sf_small, out)
+    assert sorted(written) == sorted(report.REPORT_TABLES)
+    rows = {
+        (r["table"], str(r["period"])): r["rows"] for r in manifest(spark, out).collect()
+    }
+    expect = postings.geo_postings(spark, sf_small).groupBy("period").count().collect()
+    for r in expect:
+        assert rows[("postings_seen", str(r["period"]))] == r["count"]
