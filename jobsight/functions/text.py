@@ -57,6 +57,15 @@ def nfkc(values: pd.Series) -> pd.Series:
     )
 
 
+def nfkc_non_ascii(col: Column) -> Column:
+    """NFKC of ``col``, sending only non-ASCII values to Python.
+
+    NFKC leaves ASCII text unchanged, so ASCII values (nearly all of them)
+    cross to the Python worker as nulls and are taken back from the JVM side.
+    """
+    return F.coalesce(nfkc(F.when(col.rlike(r"[^\x{00}-\x{7F}]"), col)), col)
+
+
 def clean_education(col: Column) -> Column:
     """NFKC, apostrophe folding, strip, lower-case; empty becomes null."""
-    return clean_token(fold_apostrophes(nfkc(col)))
+    return clean_token(fold_apostrophes(nfkc_non_ascii(col)))
