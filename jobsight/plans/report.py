@@ -68,7 +68,7 @@ def stage_report_postings(data: DataFolder, path: str) -> StagedFolder:
     base = data.postings().transform(cleaning.with_occupation_codes)
     cohort = lookups.stem_or_educator_cohort(base, data.stem_lookup())
     cohort.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(path)
-    return StagedFolder(data.spark, data.root, path)
+    return StagedFolder(data.spark, data.root, path, REPORT_COLUMNS)
 
 
 def build_geography_report(spark: SparkSession, data_dir: str, out_dir: str) -> list[str]:

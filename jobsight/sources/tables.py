@@ -137,16 +137,25 @@ def as_folder(spark: SparkSession, data: "str | DataFolder") -> DataFolder:
 class StagedFolder(DataFolder):
     """A data folder whose postings were narrowed and written once elsewhere.
 
-    Lookups still come from ``root``; ``postings()`` reads the staged copy,
-    which holds a subset of the posting columns (the rest read as null).
+    Lookups still come from ``root``; ``postings()`` reads the staged copy
+    with the declared types of its ``columns`` (all posting columns by
+    default; the rest read as null), so no file footer is inferred.
     """
 
-    def __init__(self, spark: SparkSession, root: str, postings_path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        postings_path: str,
+        columns: "list[str] | None" = None,
+    ):
         super().__init__(spark, root)
         self.postings_path = postings_path
+        names = columns or POSTINGS_SCHEMA.fieldNames()
+        self.staged_schema = StructType([POSTINGS_SCHEMA[n] for n in names])
 
     def postings(self) -> DataFrame:
-        staged = self.spark.read.parquet(self.postings_path)
+        staged = self.spark.read.schema(self.staged_schema).parquet(self.postings_path)
         return with_columns_if_absent(staged, POSTINGS_SCHEMA).select(*POSTINGS_SCHEMA.fieldNames())
 
 
