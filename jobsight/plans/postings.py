@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.operators import cleaning, geography, hard_to_fill, lookups, summaries
+from jobsight.sources.files import read_postings
 from jobsight.sources.tables import STANDARD_POSTING_COLUMNS, DataFolder, as_folder
 
 PASS = ["job_id", "source_file"]
@@ -119,6 +120,13 @@ def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scan_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 21 standard columns and ``source_file`` of every posting, as
+    stored: a plain scan that reads only the chosen columns."""
+    data = as_folder(spark, data_dir)
+    return read_postings(spark, data.path("postings"), [*STANDARD_POSTING_COLUMNS, "source_file"])
+
+
 def load_postings(
     spark: SparkSession, data_dir: str, file_pattern: str | None = None
 ) -> DataFrame:

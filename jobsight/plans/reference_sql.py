@@ -100,6 +100,15 @@ WITH f AS (
 SELECT job_id, source_file, CASE WHEN amount / hours < 0 THEN 0.0 ELSE amount / hours END AS hourly_pay FROM f
 """
 
+SCAN_POSTINGS_SQL = """
+SELECT job_id, date_compiled, date_acquired, expired, expired_date, state, city, zipcode,
+       classifications_onet_code, classifications_onet_code_25, title, description, ghostjob,
+       jobclass, parameters_salary_min, parameters_salary_max, parameters_salary_unit,
+       requirements_min_education, requirements_experience, requirements_license,
+       application_company, source_file
+FROM postings
+"""
+
 COMPACT_OCCUPATION_CODE_SQL = """
 WITH f AS (SELECT *, regexp_replace(regexp_replace(classifications_onet_code, '[^0-9.]', '', 'g'), '\\.+$', '') AS c FROM postings)
 SELECT job_id, source_file,
@@ -623,6 +632,7 @@ ORACLES = {
     "posting_age_clamped": POSTING_AGE_CLAMPED_SQL,
     "ghost_job_views": GHOST_JOB_VIEWS_SQL,
     "postings_by_file_pattern": POSTINGS_BY_FILE_PATTERN_SQL,
+    "scan_postings": SCAN_POSTINGS_SQL,
     "geo_postings": GEO_POSTINGS_SQL,
     "geo_stem_pivot": GEO_STEM_PIVOT_SQL,
     "geo_job_zone_pivot": GEO_JOB_ZONE_PIVOT_SQL,

@@ -4,14 +4,17 @@ Monthly posting files do not always carry the same columns (a month may
 lack ``remote_flag``, another may store a number as text).  They are read
 as one multi-path scan with merged schemas (or, where types disagree, one
 scan per layout), cast to the declared posting types and unioned by name,
-so one job covers every month and a missing column reads as null.  File selection by name works on the listing
-Spark makes of the tree, so only the selected files are opened.
+so one job covers every month and a missing column reads as null.  File
+selection by name works on the listing Spark makes of the tree, so only the
+selected files are opened.  A month written by Spark is a folder of part
+files, so a file's name is taken as its path below the scanned root: the
+month's folder name counts as part of the name of each of its part files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
+from urllib.parse import unquote, urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -79,9 +82,31 @@ def _with_source(frame: DataFrame) -> DataFrame:
     return frame.withColumn("source_file", name)
 
 
+def read_postings(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """A posting dataset read with the declared types, only ``columns``
+    (all declared columns when None).  Only those columns are read from
+    the files; a declared column the files lack reads as null.
+    """
+    names = list(columns or POSTINGS_SCHEMA.fieldNames())
+    unknown = [n for n in names if n not in POSTINGS_SCHEMA.fieldNames()]
+    if unknown:
+        raise ValueError(f"unknown posting column(s) {unknown}")
+    return spark.read.schema(POSTINGS_SCHEMA).parquet(path).select(*names)
+
+
+def _below(root: str, file: str) -> str:
+    """The path of ``file`` below ``root``, decoded; its name if not below."""
+    base = unquote(urlparse(root).path).rstrip("/") + "/"
+    path = unquote(urlparse(file).path)
+    return path[len(base):] if path.startswith(base) else path.rsplit("/", 1)[-1]
+
+
 def list_posting_files(spark: SparkSession, root: str, name_contains: str | None = None) -> list[str]:
-    """Parquet files anywhere below ``root`` whose file name contains
-    ``name_contains`` (literal, case-sensitive), sorted; all when None.
+    """Parquet files anywhere below ``root`` whose path below ``root``
+    contains ``name_contains`` (literal, case-sensitive), sorted; all when
+    None.  The part files of a folder named for a month match that month.
 
     Spark lists the tree (in parallel for large trees); only the list of
     names reaches the driver, never file contents.
@@ -95,7 +120,7 @@ def list_posting_files(spark: SparkSession, root: str, name_contains: str | None
     files = sorted(listing.inputFiles())
     if name_contains is None:
         return files
-    return [f for f in files if name_contains in unquote(f.rsplit("/", 1)[-1])]
+    return [f for f in files if name_contains in _below(root, f)]
 
 
 def scan_posting_tree(
@@ -137,3 +162,34 @@ def load_lookup_files(
             frame = frame.withColumn("soc_code", clean_soc_code(F.col("soc_code")))
         out[kind] = frame
     return out
+
+
+def stack_lookups(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The lookups read by ``load_lookup_files`` as one long table.
+
+    One row per lookup row: ``lookup`` (stem, job_zone or state_fips),
+    ``code`` (SOC code, O*NET code or state abbreviation), ``label`` (STEM
+    group, job zone or FIPS code) and ``education`` (stem only).
+    """
+    shapes = {
+        "stem": ("soc_code", "stem_group", "education"),
+        "job_zone": ("code", "job_zone", None),
+        "state_fips": ("state_abbr", "fips_code", None),
+    }
+    parts = []
+    for kind, frame in frames.items():
+        code, label, education = shapes[kind]
+        parts.append(
+            frame.select(
+                F.lit(kind).alias("lookup"),
+                F.col(code).alias("code"),
+                F.col(label).alias("label"),
+                (F.col(education) if education else F.lit(None).cast("string")).alias("education"),
+            )
+        )
+    if not parts:
+        raise ValueError("no lookups given")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

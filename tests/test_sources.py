@@ -9,7 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from jobsight.sources.files import load_lookup_files, scan_posting_tree, union_posting_files
+from jobsight.sources.files import (
+    load_lookup_files,
+    read_postings,
+    scan_posting_tree,
+    stack_lookups,
+    union_posting_files,
+)
 
 
 def _write(path: str, columns: dict) -> str:
@@ -88,3 +94,42 @@ def test_lookup_csvs_trim_headers_and_clean_codes(spark, scratch):
     assert [tuple(r) for r in out["job_zone"].collect()] == [("15-1234.00", "4")]
     with pytest.raises(Exception):
         load_lookup_files(spark, {"stem": os.path.join(scratch, "missing.csv")})["stem"].collect()
+
+
+def test_tree_scan_matches_months_written_as_spark_folders(spark, scratch):
+    # Spark writes a month as a folder of part files; the folder names the month.
+    rows = [(1, "2023-01.parquet"), (2, "2023-01.parquet"), (3, "2024-01.parquet")]
+    frame = spark.createDataFrame(rows, "job_id bigint, source_file string")
+    root = os.path.join(scratch, "tree")
+    frame.withColumn("file", frame.source_file).write.partitionBy("file").parquet(root)
+    got = sorted(r["job_id"] for r in scan_posting_tree(spark, root, "2023-", ["job_id"]).collect())
+    assert got == [1, 2]
+    # The root's own name never counts.
+    assert scan_posting_tree(spark, root, "tree", ["job_id"]).count() == 0
+
+
+def test_read_postings_reads_chosen_columns_with_declared_types(spark, monthly_files):
+    jan, _, _ = monthly_files
+    out = read_postings(spark, jan, ["job_id", "state", "title"])
+    assert out.columns == ["job_id", "state", "title"]
+    assert sorted((r[0], r[1], r[2]) for r in out.collect()) == [
+        (1, "CA", None),
+        (2, None, None),
+        (2, None, None),
+    ]
+    with pytest.raises(ValueError):
+        read_postings(spark, jan, ["no_such_column"])
+
+
+def test_stacked_lookups_tag_each_row(spark, scratch):
+    stem = os.path.join(scratch, "stem.csv")
+    with open(stem, "w") as f:
+        f.write("SOC Code,STEM Group,Education\n15-1234,S&E,Postsecondary\n")
+    fips = os.path.join(scratch, "fips.csv")
+    with open(fips, "w") as f:
+        f.write("state_abbr,fips_code\nAL,01\n")
+    out = stack_lookups(load_lookup_files(spark, {"stem": stem, "state_fips": fips}))
+    assert sorted(tuple(r) for r in out.collect()) == [
+        ("state_fips", "AL", "01", None),
+        ("stem", "15-1234", "S&E", "Postsecondary"),
+    ]
