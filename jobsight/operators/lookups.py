@@ -88,25 +88,36 @@ def join_state_fips(postings: DataFrame, fips: DataFrame) -> DataFrame:
     return postings.join(dim, "state", "left")
 
 
-def stem_groups(lookup: DataFrame) -> list[str]:
-    """Distinct STEM-group labels, sorted (pivot values, collected once)."""
+# Category lists become pivot columns and are held on the driver; a lookup
+# column with more distinct values than this is not a category list.
+MAX_CATEGORIES = 1000
+
+
+def category_values(frame: DataFrame, column: str) -> list[str]:
+    """Distinct non-null values of ``column``, sorted; at most
+    ``MAX_CATEGORIES`` of them reach the driver, more is an error."""
     rows = (
-        clean_stem_lookup(lookup)
-        .filter("is_stem")
-        .select("stem_group")
+        frame.filter(F.col(column).isNotNull())
+        .select(column)
         .distinct()
+        .limit(MAX_CATEGORIES + 1)
         .collect()
     )
+    if len(rows) > MAX_CATEGORIES:
+        raise ValueError(f"{column} has more than {MAX_CATEGORIES} distinct values")
     return sorted(r[0] for r in rows)
 
 
+def stem_groups(lookup: DataFrame) -> list[str]:
+    """Distinct STEM-group labels, sorted (pivot values, collected once)."""
+    return category_values(clean_stem_lookup(lookup).filter("is_stem"), "stem_group")
+
+
 def educator_categories(lookup: DataFrame) -> list[str]:
     """Distinct educator categories, sorted (pivot values)."""
-    rows = lookup.filter(F.col("education").isNotNull()).select("education").distinct().collect()
-    return sorted(r[0] for r in rows)
+    return category_values(lookup, "education")
 
 
 def job_zones(zones: DataFrame) -> list[str]:
     """Distinct non-null job zones, sorted (pivot values)."""
-    rows = zones.filter(F.col("job_zone").isNotNull()).select("job_zone").distinct().collect()
-    return sorted(r[0] for r in rows)
+    return category_values(zones, "job_zone")

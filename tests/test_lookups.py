@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from helpers import column, postings_frame
 from jobsight.operators import cleaning, lookups
 
@@ -71,3 +73,13 @@ def test_state_fips_unmatched_is_null(spark):
 def test_pivot_values_come_from_the_lookup(spark):
     assert lookups.stem_groups(_stem(spark)) == ["S&E", "S&E-related", "STEM Middle-skill"]
     assert lookups.educator_categories(_stem(spark)) == ["K-12", "Postsecondary"]
+
+
+def test_category_lists_are_bounded(spark):
+    from jobsight.operators.lookups import MAX_CATEGORIES, category_values
+
+    small = spark.createDataFrame([("b",), ("a",), (None,), ("a",)], "job_zone string")
+    assert category_values(small, "job_zone") == ["a", "b"]
+    many = spark.range(MAX_CATEGORIES + 1).selectExpr("cast(id as string) as job_zone")
+    with pytest.raises(ValueError):
+        category_values(many, "job_zone")
