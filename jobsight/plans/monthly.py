@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,16 +64,32 @@ def narrow_stem_postings(data: DataFolder, stem_only: bool = True) -> DataFrame:
     )
 
 
-def summary_tables(narrow: DataFrame, data: DataFolder) -> dict[str, DataFrame]:
-    """The 22 monthly tables, by their file names, all keyed by ``period``."""
+def summary_tables(
+    narrow: DataFrame, data: DataFolder, shared: list[DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """The 22 monthly tables, by their file names, all keyed by ``period``.
+
+    Several tables are slices of one aggregation (the three place levels of
+    a count, the three credential kinds, the three top-n dimensions).  When
+    ``shared`` is a list, those aggregations are persisted and appended to
+    it, so each is computed from the narrow table once rather than once per
+    slice; the caller materialises and unpersists them.
+    """
     groups = lookups.stem_groups(data.stem_lookup())
     zones = lookups.job_zones(data.job_zone_lookup())
     grouped = lookups.join_stem_groups(narrow, data.stem_lookup(), how="inner", stem_only=True)
     zoned = lookups.join_job_zones(narrow, data.job_zone_lookup(), how="inner")
 
-    seen = geography.geo_postings(narrow)
-    stem_wide = geography.geo_category_wide(grouped, "stem_group", groups)
-    zone_wide = geography.geo_category_wide(zoned, "job_zone", zones)
+    def once(frame: DataFrame) -> DataFrame:
+        if shared is None:
+            return frame
+        frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+        shared.append(frame)
+        return frame
+
+    seen = once(geography.geo_postings(narrow))
+    stem_wide = once(geography.geo_category_wide(grouped, "stem_group", groups))
+    zone_wide = once(geography.geo_category_wide(zoned, "job_zone", zones))
 
     tables: dict[str, DataFrame] = {}
     level_cols = {"state": ["state"], "city": ["state", "city"], "zip": ["state", "zip"]}
@@ -84,19 +102,19 @@ def summary_tables(narrow: DataFrame, data: DataFolder) -> dict[str, DataFrame]:
     tables["occupation_job_zone_stats"] = geography.zero_filled_wide(
         zoned, ["period", "onet_norm"], "job_zone", zones
     )
-    credentials = summaries.credential_counts(narrow)
+    credentials = once(summaries.credential_counts(narrow))
     for kind, column in summaries.CREDENTIAL_COLUMNS.items():
         tables[f"credentials_{kind}_counts"] = credentials.filter(
             F.col("credential") == F.lit(kind)
         ).select("period", F.col("value").alias(column), "postings")
     tables["hard_to_fill_signals"] = hard_to_fill.hard_to_fill(narrow)
-    htf_geo = hard_to_fill.hard_to_fill_by_geo(narrow)
+    htf_geo = once(hard_to_fill.hard_to_fill_by_geo(narrow))
     for level in geography.GEO_LEVELS:
         tables[f"hard_to_fill_signals_{level}"] = htf_geo.filter(
             F.col("geo_level") == F.lit(level)
         ).select("period", F.col("geo").alias(level), "onet_norm", *_HTF)
     tables["posting_age_trends"] = summaries.posting_age_trends(narrow)
-    top = summaries.top_n(narrow, 10)
+    top = once(summaries.top_n(narrow, 10))
     for dim, name in (("state", "states"), ("onet_norm", "onet"), ("application_company", "companies")):
         tables[f"topn_top_{name}"] = top.filter(F.col("dimension") == F.lit(dim)).select(
             "period", "rank", F.col("value").alias(dim), "postings"
@@ -128,8 +146,16 @@ def run_monthly_job(
     if periods is not None:
         narrow = narrow.filter(F.col("period").isin([F.lit(p).cast("date") for p in periods]))
     staged = stage_narrow(spark, narrow, out_dir)
-    tables = summary_tables(staged, data)
-    written = write_tables(tables, out_dir)
+    shared: list[DataFrame] = []
+    tables = summary_tables(staged, data, shared)
+    try:
+        # Fill the shared aggregations side by side, then write every slice.
+        with ThreadPoolExecutor(max_workers=max(1, len(shared))) as pool:
+            list(pool.map(lambda frame: frame.count(), shared))
+        written = write_tables(tables, out_dir)
+    finally:
+        for frame in shared:
+            frame.unpersist()
     # Every period the run covered is done, including one whose postings hold
     # no STEM rows (it has nothing to write but must not stay pending).
     covered = _input_periods(data)
@@ -225,7 +251,9 @@ def write_clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = lookups.join_stem_groups(rows, data.stem_lookup()).drop("education")
     rows = lookups.join_job_zones(rows, data.job_zone_lookup())
     path = f"{new_run_dir(spark, 'clean_postings')}/postings"
-    write_partitioned(rows, path, fmt="parquet")
+    # Row-level and already laid out by month (one source file per month):
+    # no extra shuffle before the write.
+    write_partitioned(rows, path, fmt="parquet", rebalance=False)
     return spark.read.parquet(path).select(
         "period", "job_id", "state", "onet_norm", "soc_code", "post_age", "stem_group", "job_zone"
     )
