@@ -123,3 +123,22 @@ def test_geography_report_manifest_counts_written_rows(spark, sf_small, scratch)
     expect = postings.geo_postings(spark, sf_small).groupBy("period").count().collect()
     for r in expect:
         assert rows[("postings_seen", str(r["period"]))] == r["count"]
+
+
+def test_partitioned_summary_write_gives_few_files_per_period(spark, scratch):
+    # 40 input partitions each holding every period: without the rebalance
+    # each period would get up to 40 files.
+    df = (
+        spark.range(0, 4000, 1, 40)
+        .select(
+            F.expr("date_add(date'2023-01-01', cast(id % 3 as int) * 31)").alias("period"),
+            F.col("id").alias("job_id"),
+        )
+    )
+    path = os.path.join(scratch, "summary")
+    write_partitioned(df, path)
+    for period in os.listdir(path):
+        if period.startswith("period="):
+            files = [f for f in os.listdir(os.path.join(path, period)) if f.endswith(".csv")]
+            assert 1 <= len(files) <= 2
+    assert spark.read.option("header", True).csv(path).count() == 4000
