@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote, urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,32 +50,59 @@ def union_posting_files(
 
     Repeated rows are kept.  ``source_file`` is the file's own name when the
     file does not carry it.  No paths give an empty table with the columns.
-    When files disagree on a column's type, they are grouped by layout
-    (footers only) and each group is one scan, cast to the declared types.
+    When files disagree on a column's type, they are grouped by layout and
+    each layout is one scan, cast to the declared types.
     """
     wanted = list(columns or [*STANDARD_POSTING_COLUMNS, "remote_flag", "source_file"])
     if not paths:
         return empty_postings(spark).select(*wanted)
-    try:
-        # One scan; Spark merges the footers' schemas (in a distributed job
-        # when there are many files).  Absent columns read as null.
-        merged = spark.read.option("mergeSchema", "true").parquet(*paths)
-        return _conformed(_with_source(merged), wanted)
-    except AnalysisException as err:
-        if "CANNOT_MERGE" not in str(err) and "Failed to merge" not in str(err):
-            raise
-    # Types disagree between files: one scan per column layout, cast, union.
-    by_layout: dict[tuple[tuple[str, str], ...], list[str]] = {}
-    for path in paths:
-        fields = spark.read.parquet(path).schema.fields
-        by_layout.setdefault(tuple((f.name, f.dataType.simpleString()) for f in fields), []).append(path)
-    parts = [_conformed(_with_source(spark.read.parquet(*group)), wanted) for group in by_layout.values()]
+    # One scan; Spark merges the footers' schemas (in a distributed job when
+    # there are many files).  Absent columns read as null.
+    merged = _merged_scan(spark, paths)
+    scans = [merged] if merged is not None else _layout_scans(spark, paths)
+    parts = [_conformed(_with_source(scan), wanted) for scan in scans]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def _merged_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
+    """One scan of ``paths`` with merged schemas; None when types conflict."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(*paths)
+    except (AnalysisException, Py4JJavaError) as err:
+        # Spark reports a type conflict as an analysis error or, when the
+        # footers are merged on the driver, as a raw Java error.
+        if not any(m in str(err) for m in ("CANNOT_MERGE", "Failed to merge", "failedMergingSchema")):
+            raise
+        return None
+
+
+def _layout_scans(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """One scan per distinct column layout among ``paths``.
+
+    Files of one folder (a month written by Spark) usually agree, so each
+    folder's schema is merged in one step; only a folder whose own files
+    conflict is split file by file.  Folders and files with the same layout
+    then share one scan.
+    """
+    by_folder: dict[str, list[str]] = {}
+    for path in paths:
+        by_folder.setdefault(path.rsplit("/", 1)[0], []).append(path)
+    by_layout: dict[str, list[str]] = {}
+    for files in by_folder.values():
+        merged = _merged_scan(spark, files)
+        units = [(merged, files)] if merged is not None else [
+            (spark.read.parquet(f), [f]) for f in files
+        ]
+        for scan, members in units:
+            by_layout.setdefault(scan.schema.simpleString(), []).extend(members)
+    return [
+        spark.read.option("mergeSchema", "true").parquet(*group) for group in by_layout.values()
+    ]
+
+
 def _with_source(frame: DataFrame) -> DataFrame:
     name = F.col("_metadata.file_name")
     if "source_file" in frame.columns:

@@ -133,3 +133,16 @@ def test_stacked_lookups_tag_each_row(spark, scratch):
         ("state_fips", "AL", "01", None),
         ("stem", "15-1234", "S&E", "Postsecondary"),
     ]
+
+
+def test_union_splits_a_folder_whose_files_disagree_on_types(spark, scratch):
+    same = os.path.join(scratch, "mixed")
+    a = _write(os.path.join(same, "2023-03.parquet"), {"job_id": pa.array([1], pa.int64()), "expired": pa.array([1], pa.int64())})
+    b = _write(os.path.join(same, "2023-04.parquet"), {"job_id": pa.array([2], pa.int64()), "expired": ["0"]})
+    c = _write(os.path.join(scratch, "other", "2023-05.parquet"), {"job_id": pa.array([3], pa.int64()), "expired": ["1"]})
+    out = union_posting_files(spark, [a, b, c], ["job_id", "expired", "source_file"])
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (1, 1, "2023-03.parquet"),
+        (2, 0, "2023-04.parquet"),
+        (3, 1, "2023-05.parquet"),
+    ]
