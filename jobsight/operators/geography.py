@@ -150,6 +150,55 @@ def zero_filled_age_stats(
     )
 
 
+def category_cells(
+    df: DataFrame,
+    keys: Sequence[str],
+    category: str,
+    categories: Sequence[str],
+    age: str = "post_age",
+) -> DataFrame:
+    """One row per key group and listed category: ``rows``, ``aged_rows``
+    (rows with an age), and the exact ``median`` and ``mean`` age.
+
+    A single aggregation over row-level data from which both the zero-filled
+    counts and the zero-filled age statistics can be read
+    (``counts_from_cells``, ``age_stats_from_cells``).
+    """
+    rows = df.filter(F.col(category).isin(list(categories)))
+    return rows.groupBy(*keys, category).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(age).alias("aged_rows"),
+        F.median(age).alias("median"),
+        F.avg(age).alias("mean"),
+    )
+
+
+def counts_from_cells(
+    cells: DataFrame, keys: Sequence[str], category: str, categories: Sequence[str], out: str = "postings"
+) -> DataFrame:
+    """``zero_filled_counts`` read from ``category_cells``."""
+    wide = cells.groupBy(*keys).pivot(category, list(categories)).agg(F.sum("rows"))
+    return _unpivot_cells(wide, keys, category, categories, {out: ""}, F.lit(0).cast("bigint"))
+
+
+def age_stats_from_cells(
+    cells: DataFrame, keys: Sequence[str], category: str, categories: Sequence[str]
+) -> DataFrame:
+    """``zero_filled_age_stats`` read from ``category_cells``."""
+    aged = cells.filter(F.col("aged_rows") > 0)
+    wide = aged.groupBy(*keys).pivot(category, list(categories)).agg(
+        F.first("median").alias("median"), F.first("mean").alias("mean")
+    )
+    return _unpivot_cells(
+        wide,
+        keys,
+        category,
+        categories,
+        {"median_post_age": "median", "mean_post_age": "mean"},
+        F.lit(0.0),
+    )
+
+
 def geo_postings(cohort: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
     """``postings_seen`` per place at every level, largest first."""
     keys = [*by, *PLACE_COLUMNS]

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from jobsight.functions.dates import period_of_file
 from jobsight.operators import cleaning, geography, hard_to_fill, lookups, summaries
 from jobsight.session import new_run_dir
-from jobsight.sources.sinks import manifest, write_partitioned, write_tables
+from jobsight.sources.sinks import manifest, write_partitioned, write_tables_sharing
 from jobsight.sources.tables import DataFolder, as_folder
 
 log = logging.getLogger(__name__)
@@ -148,14 +147,7 @@ def run_monthly_job(
     staged = stage_narrow(spark, narrow, out_dir)
     shared: list[DataFrame] = []
     tables = summary_tables(staged, data, shared)
-    try:
-        # Fill the shared aggregations side by side, then write every slice.
-        with ThreadPoolExecutor(max_workers=max(1, len(shared))) as pool:
-            list(pool.map(lambda frame: frame.count(), shared))
-        written = write_tables(tables, out_dir)
-    finally:
-        for frame in shared:
-            frame.unpersist()
+    written = write_tables_sharing(tables, shared, out_dir)
     # Every period the run covered is done, including one whose postings hold
     # no STEM rows (it has nothing to write but must not stay pending).
     covered = _input_periods(data)

@@ -212,7 +212,7 @@ def geo_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.geo_postings(cohort).select(*GEO_COLS, "postings_seen")
 
 
-def _stem_grouped(data: DataFolder) -> DataFrame:
+def stem_grouped(data: DataFolder) -> DataFrame:
     # Cohort rows with their STEM groups (k rows for k matching STEM rows).
     base = base_postings(data).transform(cleaning.with_place).transform(cleaning.with_post_age)
     return lookups.join_stem_groups(base, data.stem_lookup(), how="inner", stem_only=True)
@@ -221,36 +221,36 @@ def _stem_grouped(data: DataFolder) -> DataFrame:
 def geo_stem_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     data = as_folder(spark, data_dir)
     groups = lookups.stem_groups(data.stem_lookup())
-    out = geography.geo_category_counts(_stem_grouped(data), "stem_group", groups)
+    out = geography.geo_category_counts(stem_grouped(data), "stem_group", groups)
     return out.select(*GEO_COLS, "stem_group", "postings")
 
 
 def geo_stem_age_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     data = as_folder(spark, data_dir)
     groups = lookups.stem_groups(data.stem_lookup())
-    out = geography.geo_category_age_stats(_stem_grouped(data), "stem_group", groups)
+    out = geography.geo_category_age_stats(stem_grouped(data), "stem_group", groups)
     return out.select(*GEO_COLS, "stem_group", "median_post_age", "mean_post_age")
 
 
-def _zoned_stem(data: DataFolder) -> DataFrame:
+def zoned_stem(data: DataFolder) -> DataFrame:
     return lookups.join_job_zones(stem_postings(data), data.job_zone_lookup(), how="inner")
 
 
 def geo_job_zone_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     data = as_folder(spark, data_dir)
     zones = lookups.job_zones(data.job_zone_lookup())
-    out = geography.geo_category_counts(_zoned_stem(data), "job_zone", zones)
+    out = geography.geo_category_counts(zoned_stem(data), "job_zone", zones)
     return out.select(*GEO_COLS, "job_zone", "postings")
 
 
 def geo_job_zone_age_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     data = as_folder(spark, data_dir)
     zones = lookups.job_zones(data.job_zone_lookup())
-    out = geography.geo_category_age_stats(_zoned_stem(data), "job_zone", zones)
+    out = geography.geo_category_age_stats(zoned_stem(data), "job_zone", zones)
     return out.select(*GEO_COLS, "job_zone", "median_post_age", "mean_post_age")
 
 
-def _educator_grouped(data: DataFolder) -> DataFrame:
+def educator_grouped(data: DataFolder) -> DataFrame:
     # Educator-cohort rows with their educator categories.
     base = base_postings(data).transform(cleaning.with_place).transform(cleaning.with_post_age)
     joined = lookups.join_stem_groups(base, data.stem_lookup(), how="inner")
@@ -260,14 +260,14 @@ def _educator_grouped(data: DataFolder) -> DataFrame:
 def geo_educator_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     data = as_folder(spark, data_dir)
     cats = lookups.educator_categories(data.stem_lookup())
-    out = geography.geo_category_counts(_educator_grouped(data), "education", cats)
+    out = geography.geo_category_counts(educator_grouped(data), "education", cats)
     return out.select(*GEO_COLS, "education", "postings")
 
 
 def geo_educator_age_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     data = as_folder(spark, data_dir)
     cats = lookups.educator_categories(data.stem_lookup())
-    out = geography.geo_category_age_stats(_educator_grouped(data), "education", cats)
+    out = geography.geo_category_age_stats(educator_grouped(data), "education", cats)
     return out.select(*GEO_COLS, "education", "median_post_age", "mean_post_age")
 
 
@@ -282,7 +282,7 @@ def occupation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def occupation_job_zone_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     data = as_folder(spark, data_dir)
     zones = lookups.job_zones(data.job_zone_lookup())
-    out = summaries.occupation_job_zone_pivot(_zoned_stem(data), zones)
+    out = summaries.occupation_job_zone_pivot(zoned_stem(data), zones)
     return out.select("period", "onet_norm", "job_zone", "postings")
 
 

@@ -10,17 +10,21 @@ Plan shape at scale: the raw postings are scanned once.  Rows of either
 cohort (STEM or educator) are kept with the posting columns the tables use
 (no description or job class) and written to the run folder; the twelve
 tables then read that narrow copy, so a lost executor or a later table
-never rescans the raw files.
+never rescans the raw files.  The count and age tables of one category
+(STEM group, job zone, educator category) are both read from one persisted
+aggregation per place and category, so the narrow copy is aggregated three
+times for those six tables rather than six.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsight.operators import cleaning, lookups
+from jobsight.operators import cleaning, geography, lookups
 from jobsight.plans import postings as P
 from jobsight.session import new_run_dir
-from jobsight.sources.sinks import manifest, write_tables
+from jobsight.sources.sinks import manifest, write_tables_sharing
 from jobsight.sources.tables import DataFolder, StagedFolder
 
 REPORT_TABLES = {
@@ -71,10 +75,54 @@ def stage_report_postings(data: DataFolder, path: str) -> StagedFolder:
     return StagedFolder(data.spark, data.root, path, REPORT_COLUMNS)
 
 
+def _category_sources(staged: DataFolder) -> dict[tuple[str, str], tuple[DataFrame, str, list[str]]]:
+    # (count table, age table) -> (rows, category column, category list)
+    return {
+        ("stem_groups", "stem_age"): (
+            P.stem_grouped(staged), "stem_group", lookups.stem_groups(staged.stem_lookup())
+        ),
+        ("job_zones", "job_zone_age"): (
+            P.zoned_stem(staged), "job_zone", lookups.job_zones(staged.job_zone_lookup())
+        ),
+        ("educator_categories", "educator_age"): (
+            P.educator_grouped(staged), "education", lookups.educator_categories(staged.stem_lookup())
+        ),
+    }
+
+
+def report_tables(
+    spark: SparkSession, staged: DataFolder, shared: list[DataFrame]
+) -> dict[str, DataFrame]:
+    """The report's tables over a staged cohort.
+
+    Each category's count and age tables read one aggregation, persisted and
+    appended to ``shared`` (the caller fills and releases it); the other
+    tables are the plain jobs.  Rows equal those of ``REPORT_TABLES``.
+    """
+    sources = _category_sources(staged)
+    from_cells = {name for pair in sources for name in pair}
+    tables = {
+        name: job(spark, staged) for name, job in REPORT_TABLES.items() if name not in from_cells
+    }
+    keys = P.GEO_COLS
+    for (count_name, age_name), (rows, category, values) in sources.items():
+        cells = geography.category_cells(geography.explode_levels(rows), keys, category, values)
+        cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
+        shared.append(cells)
+        tables[count_name] = geography.counts_from_cells(cells, keys, category, values).select(
+            *keys, category, "postings"
+        )
+        tables[age_name] = geography.age_stats_from_cells(cells, keys, category, values).select(
+            *keys, category, "median_post_age", "mean_post_age"
+        )
+    return {name: tables[name] for name in REPORT_TABLES}
+
+
 def build_geography_report(spark: SparkSession, data_dir: str, out_dir: str) -> list[str]:
     staged = stage_report_postings(DataFolder(spark, data_dir), f"{out_dir}/_cohort")
-    tables = {name: job(spark, staged) for name, job in REPORT_TABLES.items()}
-    return write_tables(tables, out_dir)
+    shared: list[DataFrame] = []
+    tables = report_tables(spark, staged, shared)
+    return write_tables_sharing(tables, shared, out_dir)
 
 
 def geography_report(spark: SparkSession, data_dir: str) -> DataFrame:

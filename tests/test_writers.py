@@ -142,3 +142,23 @@ def test_partitioned_summary_write_gives_few_files_per_period(spark, scratch):
             files = [f for f in os.listdir(os.path.join(path, period)) if f.endswith(".csv")]
             assert 1 <= len(files) <= 2
     assert spark.read.option("header", True).csv(path).count() == 4000
+
+
+def test_report_tables_read_from_shared_cells_equal_the_direct_jobs(spark, sf_small, scratch):
+    from jobsight.plans import report
+    from jobsight.sources.tables import DataFolder
+
+    staged = report.stage_report_postings(
+        DataFolder(spark, sf_small), os.path.join(scratch, "cohort")
+    )
+    shared = []
+    tables = report.report_tables(spark, staged, shared)
+    assert list(tables) == list(report.REPORT_TABLES)
+    assert len(shared) == 3
+    try:
+        for name, job in report.REPORT_TABLES.items():
+            assert tables[name].columns == job(spark, sf_small).columns, name
+            assert _same_rows(tables[name], job(spark, sf_small)), name
+    finally:
+        for frame in shared:
+            frame.unpersist()
