@@ -158,3 +158,32 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     one = hard_to_fill.hard_to_fill_by_geo(cohort.coalesce(1), min_postings=1)
     many = hard_to_fill.hard_to_fill_by_geo(cohort.repartition(13), min_postings=1)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_counts_and_ages_from_shared_cells_match_the_direct_forms(spark):
+    # Place, category and age: 'b' in CA has rows but no ages; NY has no 'b'.
+    rows = [
+        ("CA", "a", 10),
+        ("CA", "a", 30),
+        ("CA", "a", None),
+        ("CA", "b", None),
+        ("NY", "a", 7),
+        ("NY", "c", 3),
+        (None, "a", 5),
+    ]
+    df = spark.createDataFrame(rows, "state string, job_zone string, post_age bigint")
+    keys, cats = ["state"], ["a", "b"]
+    cells = geography.category_cells(df, keys, "job_zone", cats)
+    counts = geography.counts_from_cells(cells, keys, "job_zone", cats)
+    ages = geography.age_stats_from_cells(cells, keys, "job_zone", cats)
+    direct_counts = geography.zero_filled_counts(df, keys, "job_zone", cats)
+    direct_ages = geography.zero_filled_age_stats(df, keys, "job_zone", cats)
+    assert sorted(map(tuple, counts.collect()), key=str) == sorted(map(tuple, direct_counts.collect()), key=str)
+    assert sorted(map(tuple, ages.collect()), key=str) == sorted(map(tuple, direct_ages.collect()), key=str)
+    got = {(r["state"], r["job_zone"]): r["postings"] for r in counts.collect()}
+    assert got[("CA", "a")] == 3 and got[("CA", "b")] == 1 and got[("NY", "b")] == 0
+    assert got[(None, "a")] == 1
+    age = {(r["state"], r["job_zone"]): (r["median_post_age"], r["mean_post_age"]) for r in ages.collect()}
+    assert age[("CA", "a")] == (20.0, 20.0)
+    assert age[("CA", "b")] == (0.0, 0.0)
+    assert age[("NY", "b")] == (0.0, 0.0)
