@@ -90,3 +90,20 @@ def test_regression_job_combines_fit_and_metrics(spark, sf_medium):
     assert row["n"] == fit["n"]
     for a, b in ((row["slope"], fit["slope"]), (row["r2"], fit["r2"]), (row["mse"], metrics["mse"])):
         assert math.isclose(a, b, rel_tol=1e-9)
+
+
+def test_yearly_report_maps_each_state_top_occupation(spark, sf_medium):
+    labelled = yearly.label_top_occupation(spark, sf_medium, year=2024)
+    tops = {
+        (r["state"], r["top_onet_norm"], r["total_htf"])
+        for r in labelled.filter("onet_norm = top_onet_norm").collect()
+    }
+    got = yearly.yearly_htf_report(spark, sf_medium, year=2024).collect()
+    assert got, "a year with hard-to-fill files gives map rows"
+    fips = {r["state_abbr"]: r["fips_code"] for r in spark.read.parquet(f"{sf_medium}/state_fips.parquet").collect()}
+    by_fips = {}
+    for state, onet, total in tops:
+        by_fips.setdefault(fips.get(state), set()).add((onet, total))
+    for r in got:
+        assert r["area_level"] == "state"
+        assert (r["onet_norm"], r["hard_to_fill_count"]) in by_fips[r["statefp"]]

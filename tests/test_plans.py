@@ -53,3 +53,4 @@ def test_aggregations_combine_before_the_shuffle(spark, sf_small):
     text = plan_text(jobs.hard_to_fill_by_geo(spark, sf_small))
     # A partial aggregate below the exchange and a final one above it.
     assert text.count("HashAggregate") >= 2 or text.count("ObjectHashAggregate") >= 2
+
