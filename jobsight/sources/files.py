@@ -13,6 +13,7 @@ month's folder name counts as part of the name of each of its part files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote, urlparse
 
@@ -165,6 +166,32 @@ def scan_posting_tree(
     return union_posting_files(spark, list_posting_files(spark, root, name_contains), columns)
 
 
+def select_posting_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Parquet files of the entries directly in ``folder`` whose name has a
+    match of the regular expression ``pattern`` (a search, not a full match).
+
+    An entry is a file directly in the folder, or a folder directly in it
+    (a month written by Spark), which contributes all of its part files.
+    Deeper folder names are not matched.  Sorted; only names reach the
+    driver.
+    """
+    search = re.compile(pattern).search
+    return [
+        f for f in list_posting_files(spark, folder) if search(_below(folder, f).split("/", 1)[0])
+    ]
+
+
+def scan_posting_folder(
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Postings of the entries directly in ``folder`` whose name matches
+    ``pattern`` (see ``select_posting_files``), unioned by column name."""
+    return union_posting_files(spark, select_posting_files(spark, folder, pattern), columns)
+
+
 # Header names of the lookup files, mapped to the library's column names.
 STEM_LOOKUP_HEADERS = {"SOC Code": "soc_code", "STEM Group": "stem_group", "Education": "education"}
 JOB_ZONE_HEADERS = {"Code": "code", "Job Zone": "job_zone"}

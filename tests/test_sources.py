@@ -12,6 +12,7 @@ import pytest
 from jobsight.sources.files import (
     load_lookup_files,
     read_postings,
+    scan_posting_folder,
     scan_posting_tree,
     stack_lookups,
     union_posting_files,
@@ -146,3 +147,15 @@ def test_union_splits_a_folder_whose_files_disagree_on_types(spark, scratch):
         (2, 0, "2023-04.parquet"),
         (3, 1, "2023-05.parquet"),
     ]
+
+
+def test_folder_scan_matches_entry_names_by_regex(spark, scratch, monthly_files):
+    # Files directly in the folder, plus a month written by Spark as a folder.
+    root = os.path.join(scratch, "in")
+    frame = spark.createDataFrame([(7, "2023-03.parquet")], "job_id bigint, source_file string")
+    frame.write.parquet(os.path.join(root, "2023-03.parquet"))
+    got = sorted(r["job_id"] for r in scan_posting_folder(spark, root, r"^2023-0[13]\.", ["job_id"]).collect())
+    assert got == [1, 2, 2, 7]
+    # 'nested' is an entry whose name does not match; the files inside it are not read.
+    assert scan_posting_folder(spark, root, r"2023-02", ["job_id"]).count() == 0
+    assert scan_posting_folder(spark, root, r"nest", ["job_id"]).count() == 2
