@@ -38,9 +38,11 @@ HEADER_ALIASES = {
 
 
 def source_of_path(col: Column) -> Column:
-    """The file name without its folder and without '.csv'."""
-    name = F.regexp_extract(col, r"([^/]*)$", 1)
-    return F.regexp_replace(name, r"\.csv$", "")
+    """The file name without its folder and without '.csv'; for a part file
+    Spark wrote below ``<family>/period=<date>/``, the family folder's name."""
+    name = F.regexp_replace(F.regexp_extract(col, r"([^/]*)$", 1), r"\.csv$", "")
+    family = F.regexp_extract(col, r"([^/]+)/period=[^/]+/part-[^/]*$", 1)
+    return F.when(family != F.lit(""), family).otherwise(name)
 
 
 def dated_cells(cells: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.functions.codes import clean_soc_code
@@ -192,6 +192,59 @@ def scan_posting_folder(
     return union_posting_files(spark, select_posting_files(spark, folder, pattern), columns)
 
 
+# A comma outside double quotes: an even number of quotes follows it.
+_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def _csv_field(col: Column) -> Column:
+    """A CSV field's text: surrounding quotes removed, '""' read as '"'."""
+    quoted = col.startswith('"') & col.endswith('"') & (F.length(col) >= 2)
+    inner = F.replace(col.substr(F.lit(2), F.length(col) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inner).otherwise(col)
+
+
+def read_summary_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV file below ``root`` as long cells: ``source_path`` (the
+    path below ``root``), ``line_no`` (1 = first line under the header),
+    ``column_name`` (the header text) and ``cell`` (the text, '' when empty).
+
+    Files may have different headers; each line is matched to its own
+    file's header by position.  Summary files are aggregates, so each is
+    read whole by one task (files are spread over tasks) and split into
+    lines and fields on the JVM.  Fields may be quoted; a line break inside
+    a quoted field is not supported.  Fields beyond the header are dropped;
+    missing trailing fields read as null.
+    """
+    base = unquote(urlparse(root).path).rstrip("/") + "/"
+    files = (
+        spark.read.option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
+        .text(root, wholetext=True)
+        .select(
+            # '+' is a literal in a path, not an encoded space.
+            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
+            F.split(F.regexp_replace("value", r"(\r?\n)+$", ""), r"\r?\n").alias("lines"),
+        )
+    )
+    relative = F.regexp_extract("path", "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://[^/]*)?" + re.escape(base) + "(.*)$", 1)
+    rows = files.select(
+        relative.alias("source_path"),
+        F.split(F.element_at("lines", 1), _FIELD_SEPARATOR).alias("header"),
+        F.posexplode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("i", "line"),
+    )
+    cells = rows.select(
+        "source_path",
+        (F.col("i") + 1).cast("bigint").alias("line_no"),
+        F.inline(F.arrays_zip(F.col("header").alias("h"), F.split("line", _FIELD_SEPARATOR).alias("f"))),
+    )
+    return cells.filter(F.col("h").isNotNull()).select(
+        "source_path",
+        "line_no",
+        _csv_field(F.col("h")).alias("column_name"),
+        _csv_field(F.col("f")).alias("cell"),
+    )
+
+
 # Header names of the lookup files, mapped to the library's column names.
 STEM_LOOKUP_HEADERS = {"SOC Code": "soc_code", "STEM Group": "stem_group", "Education": "education"}
 JOB_ZONE_HEADERS = {"Code": "code", "Job Zone": "job_zone"}

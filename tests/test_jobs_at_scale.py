@@ -107,3 +107,25 @@ def test_yearly_report_maps_each_state_top_occupation(spark, sf_medium):
     for r in got:
         assert r["area_level"] == "state"
         assert (r["onet_norm"], r["hard_to_fill_count"]) in by_fips[r["statefp"]]
+
+
+def test_consolidation_of_the_monthly_csv_output(spark, sf_small, scratch):
+    import os
+
+    from jobsight.plans import monthly
+
+    out = os.path.join(scratch, "monthly")
+    monthly.run_monthly_job(spark, sf_small, out)
+    cells = consolidation.summary_file_cells(spark, out)
+    assert set(r["source"] for r in cells.select("source").distinct().collect()) >= {
+        "by_state_postings_seen", "by_zip_job_zones", "occupation_by_onet", "topn_top_states",
+    }
+    written = consolidation.consolidate_summary_files(spark, out)
+    tables = {r["table"] for r in written.select("table").distinct().collect()}
+    assert {"monthly_panel", "national_monthly_totals", "national_monthly_coverage"} <= tables
+    # One coverage count per period: the state-level summary rows of that month.
+    coverage = {
+        str(r["period"]): r["rows"]
+        for r in written.filter("table = 'national_monthly_coverage'").collect()
+    }
+    assert coverage and all(v >= 1 for v in coverage.values())

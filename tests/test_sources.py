@@ -8,10 +8,12 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from jobsight.sources.files import (
     load_lookup_files,
     read_postings,
+    read_summary_cells,
     scan_posting_folder,
     scan_posting_tree,
     stack_lookups,
@@ -159,3 +161,40 @@ def test_folder_scan_matches_entry_names_by_regex(spark, scratch, monthly_files)
     # 'nested' is an entry whose name does not match; the files inside it are not read.
     assert scan_posting_folder(spark, root, r"2023-02", ["job_id"]).count() == 0
     assert scan_posting_folder(spark, root, r"nest", ["job_id"]).count() == 2
+
+
+def test_summary_csv_files_read_as_long_cells(spark, scratch):
+    # Two months of a made-up summary family with different headers, quoted
+    # fields, an empty cell, CRLF line ends and a short line.
+    root = os.path.join(scratch, "runs")
+    os.makedirs(os.path.join(root, "r1", "2024-01"))
+    os.makedirs(os.path.join(root, "r1", "2024-02"))
+    with open(os.path.join(root, "r1", "2024-01", "by_city_postings_seen.csv"), "w", newline="") as f:
+        f.write('state,City,postings_seen\r\nCA,"San Jose, North",12\r\nTX,"Say ""hi""",\r\n')
+    with open(os.path.join(root, "r1", "2024-02", "by_city_postings_seen.csv"), "w") as f:
+        f.write(" State,place,postings_seen\nNY,Albany,3\nNY\n")
+    got = sorted(tuple(r) for r in read_summary_cells(spark, root).collect())
+    jan = "r1/2024-01/by_city_postings_seen.csv"
+    feb = "r1/2024-02/by_city_postings_seen.csv"
+    assert got == sorted([
+        (jan, 1, "state", "CA"), (jan, 1, "City", "San Jose, North"), (jan, 1, "postings_seen", "12"),
+        (jan, 2, "state", "TX"), (jan, 2, "City", 'Say "hi"'), (jan, 2, "postings_seen", ""),
+        (feb, 1, " State", "NY"), (feb, 1, "place", "Albany"), (feb, 1, "postings_seen", "3"),
+        (feb, 2, " State", "NY"), (feb, 2, "place", None), (feb, 2, "postings_seen", None),
+    ], key=str)
+
+
+def test_monthly_output_reads_back_as_cells_of_its_tables(spark, sf_small, scratch):
+    from jobsight.operators import panels
+    from jobsight.plans import monthly
+
+    out = os.path.join(scratch, "monthly")
+    monthly.run_monthly_job(spark, sf_small, out)
+    cells = panels.dated_cells(read_summary_cells(spark, out).filter(~F.col("source_path").startswith("_")))
+    seen = cells.filter(F.col("source") == "by_state_postings_seen")
+    rows = seen.groupBy("source_path", "line_no", "period").pivot("column_name", ["state", "postings_seen"]).agg(F.first("cell"))
+    got = rows.select("period", "state", F.col("postings_seen").cast("bigint").alias("postings_seen"))
+    from jobsight.plans import postings
+
+    want = postings.geo_postings(spark, sf_small).filter("geo_level = 'state'").select("period", "state", "postings_seen")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
