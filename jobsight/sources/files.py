@@ -125,11 +125,23 @@ def read_postings(
     return spark.read.schema(POSTINGS_SCHEMA).parquet(path).select(*names)
 
 
+def _root_part(root: str) -> str:
+    """The root's path without scheme, host or leading and trailing '/'.
+
+    Files are matched to it as whole path components, so a relative root
+    (resolved by Spark against its working folder) is found as well.
+    """
+    return unquote(urlparse(root).path).strip("/")
+
+
 def _below(root: str, file: str) -> str:
     """The path of ``file`` below ``root``, decoded; its name if not below."""
-    base = unquote(urlparse(root).path).rstrip("/") + "/"
     path = unquote(urlparse(file).path)
-    return path[len(base):] if path.startswith(base) else path.rsplit("/", 1)[-1]
+    marker = "/" + _root_part(root) + "/"
+    at = ("/" + path.lstrip("/")).find(marker)
+    if at < 0:
+        return path.rsplit("/", 1)[-1]
+    return ("/" + path.lstrip("/"))[at + len(marker):]
 
 
 def list_posting_files(spark: SparkSession, root: str, name_contains: str | None = None) -> list[str]:
@@ -215,7 +227,6 @@ def read_summary_cells(spark: SparkSession, root: str) -> DataFrame:
     a quoted field is not supported.  Fields beyond the header are dropped;
     missing trailing fields read as null.
     """
-    base = unquote(urlparse(root).path).rstrip("/") + "/"
     files = (
         spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
@@ -226,7 +237,7 @@ def read_summary_cells(spark: SparkSession, root: str) -> DataFrame:
             F.split(F.regexp_replace("value", r"(\r?\n)+$", ""), r"\r?\n").alias("lines"),
         )
     )
-    relative = F.regexp_extract("path", "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://[^/]*)?" + re.escape(base) + "(.*)$", 1)
+    relative = F.regexp_extract("path", "/" + re.escape(_root_part(root)) + "/(.*)$", 1)
     rows = files.select(
         relative.alias("source_path"),
         F.split(F.element_at("lines", 1), _FIELD_SEPARATOR).alias("header"),

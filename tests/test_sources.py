@@ -198,3 +198,21 @@ def test_monthly_output_reads_back_as_cells_of_its_tables(spark, sf_small, scrat
 
     want = postings.geo_postings(spark, sf_small).filter("geo_level = 'state'").select("period", "state", "postings_seen")
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_roots_given_as_uris_or_with_a_trailing_slash(spark, scratch):
+    base = os.path.join(scratch, "work")
+    os.makedirs(os.path.join(base, "sums", "2024-03"))
+    with open(os.path.join(base, "sums", "2024-03", "by_state_postings_seen.csv"), "w") as f:
+        f.write("state,postings_seen\nCA,4\n")
+    _write(os.path.join(base, "tree", "m", "2023-05.parquet"), {"job_id": pa.array([5], pa.int64())})
+    want = [
+        ("2024-03/by_state_postings_seen.csv", 1, "postings_seen", "4"),
+        ("2024-03/by_state_postings_seen.csv", 1, "state", "CA"),
+    ]
+    for root in ("file://" + os.path.join(base, "sums"), os.path.join(base, "sums") + "/"):
+        assert sorted(tuple(r) for r in read_summary_cells(spark, root).collect()) == want
+    for root in ("file://" + os.path.join(base, "tree"), os.path.join(base, "tree") + "/"):
+        assert scan_posting_tree(spark, root, "m/2023", ["job_id"]).count() == 1
+        # The root's own name never counts.
+        assert scan_posting_tree(spark, root, "tree", ["job_id"]).count() == 0
