@@ -104,8 +104,16 @@ def _layout_scans(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
     ]
 
 
+def _file_label(path: Column, name: Column) -> Column:
+    """A file's name, or for a Spark part file its folder's name (less a
+    ``column=`` prefix): the folder is the month Spark wrote."""
+    folder = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
+    folder = F.url_decode(F.replace(F.regexp_replace(folder, r"^[^=]*=", ""), F.lit("+"), F.lit("%2B")))
+    return F.when(name.startswith("part-") & (folder != F.lit("")), folder).otherwise(name)
+
+
 def _with_source(frame: DataFrame) -> DataFrame:
-    name = F.col("_metadata.file_name")
+    name = _file_label(F.col("_metadata.file_path"), F.col("_metadata.file_name"))
     if "source_file" in frame.columns:
         return frame.withColumn("source_file", F.coalesce(F.col("source_file"), name))
     return frame.withColumn("source_file", name)

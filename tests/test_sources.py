@@ -216,3 +216,14 @@ def test_roots_given_as_uris_or_with_a_trailing_slash(spark, scratch):
         assert scan_posting_tree(spark, root, "m/2023", ["job_id"]).count() == 1
         # The root's own name never counts.
         assert scan_posting_tree(spark, root, "tree", ["job_id"]).count() == 0
+
+
+def test_months_written_by_spark_without_source_file_take_the_folder_name(spark, scratch):
+    root = os.path.join(scratch, "by_month")
+    frame = spark.createDataFrame([(1, "2023-07.parquet"), (2, "2023-08.parquet")], "job_id bigint, month string")
+    frame.write.partitionBy("month").parquet(root)
+    got = sorted(
+        (r["job_id"], r["source_file"])
+        for r in scan_posting_tree(spark, root, None, ["job_id", "source_file"]).collect()
+    )
+    assert got == [(1, "2023-07.parquet"), (2, "2023-08.parquet")]
