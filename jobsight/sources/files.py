@@ -50,7 +50,7 @@ def union_posting_files(
     """Posting rows of every file in ``paths``, matched by column name.
 
     Repeated rows are kept.  ``source_file`` is the file's own name when the
-    file does not carry it.  No paths give an empty table with the columns.
+    file does not carry it (the month folder's name for a Spark part file).  No paths give an empty table with the columns.
     When files disagree on a column's type, they are grouped by layout and
     each layout is one scan, cast to the declared types.
     """
