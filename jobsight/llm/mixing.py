@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
 from jobsight.llm.tables import stage
@@ -23,7 +24,7 @@ ROWS_PER_RUN = 20_000
 _ADDED = ("size", "source_size", "target", "taken", "copies", "position", "place", "run", "before", "start", "end", "stream")
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def word_count(text: pa.Array) -> pa.Array:
     """Number of runs of non-blank characters; 0 for a null text."""
     counts = [count_words(text.slice(a, b - a), SPACE_SEPARATED) for a, b in text_slices(text)]
