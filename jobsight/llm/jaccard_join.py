@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
-from pyspark.sql.window import Window
 
 from jobsight.llm.components import connected_components
 from jobsight.llm.tables import add_text_columns, lists, stage
@@ -118,24 +117,19 @@ def describe_sets(documents: DataFrame) -> DataFrame:
 
 
 def may_be_similar() -> Column:
-    """Whether postings x and y of one shingle can belong to sets at 0.8 or more.
+    """Whether the sets of postings x and y can be similar, with this the first shingle they share.
 
     Needs at least 4/9 of both sizes in common.  What can be in common follows
-    from the sizes, from where the shingle stands in both sets, from how many
-    rarer ones occur elsewhere at all, and from how differently the sets spread
-    over the classes.
+    from the sizes, from how many shingles come after this one in either set,
+    and from how differently the sets spread over the classes.  Every similar
+    pair passes at its first common shingle, so later ones need not.
     """
     x, y = F.col("x.n"), F.col("y.n")
     needed = F.ceil(4 * (x + y) / 9)
-    before = F.least("x.earlier", "y.earlier")
     after = F.least(x - F.col("x.place"), y - F.col("y.place"))
     byte = [F.shiftright(f"{s}.spread", 8 * i).bitwiseAND(F.lit(255)) for i in range(8) for s in "xy"]
     apart = sum((F.abs(a - b) for a, b in zip(byte[::2], byte[1::2])), F.lit(0))
-    return (
-        (5 * F.least(x, y) >= 4 * F.greatest(x, y))
-        & (before + after >= needed)
-        & (apart <= x + y - 2 * needed)
-    )
+    return (5 * F.least(x, y) >= 4 * F.greatest(x, y)) & (after >= needed) & (apart <= x + y - 2 * needed)
 
 
 def _verified(documents: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -187,12 +181,10 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
     tokens = tokens.select(
         F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "spread", F.posexplode("prefix").alias("place", "token")
     )
-    counts = tokens.groupBy("token").count().where("count > 1").select("token")
-    # A rarer shingle that no other prefix has cannot be common to both sets.
-    earlier = F.row_number().over(Window.partitionBy("id").orderBy("place")) - 1
-    tokens = stage(tokens.join(counts, "token").withColumn("earlier", earlier), "shared-shingles")
+    counts = stage(tokens.groupBy("token").count().where("count > 1").select("token"), "shingle-counts")
+    tokens = stage(tokens.join(counts, "token"), "shared-shingles")
 
-    lead = F.min(F.struct("place", "id", "n", "spread", "earlier")).alias("lead")
+    lead = F.min(F.struct("place", "id", "n", "spread")).alias("lead")
     leaders = tokens.groupBy("token").agg(lead).select("token", "lead.*")
     pairs = stage(_pairs(tokens, leaders, F.col("x.id") != F.col("y.id")), "jaccard-pairs")
     links = _verified(documents, pairs)
