@@ -21,8 +21,9 @@ MIN_LINES = 2
 
 
 def _repeated(rows: DataFrame, column: str) -> DataFrame:
+    # Keys read from a table of their own let Spark split a very frequent one.
     often = rows.groupBy(column).count().where("count > 1").select(column)
-    return rows.join(often, column)
+    return rows.join(stage(often, "rank-counts"), column)
 
 
 def repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
@@ -41,7 +42,7 @@ def repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame
         longer = longer.select("doc_id", "place", F.xxhash64("rank", "second").alias("rank"))
         ranks, length = stage(_repeated(longer, "rank"), "line-ranks"), length + step
     start = ranks.groupBy("rank").agg(F.min(F.struct("doc_id", "place")).alias("start"))
-    later = ranks.join(start, "rank").where(F.struct("doc_id", "place") > F.col("start"))
+    later = ranks.join(stage(start, "rank-starts"), "rank").where(F.struct("doc_id", "place") > F.col("start"))
     in_order = Window.partitionBy("doc_id").orderBy("place")
     begins = F.col("place") > F.coalesce(F.lag("place").over(in_order) + min_lines, F.lit(-1))
     runs = later.select("doc_id", "place", begins.alias("begins")).withColumn("run", F.sum(F.col("begins").cast("int")).over(in_order))

@@ -72,10 +72,11 @@ def repeated_sentences(documents: DataFrame) -> DataFrame:
 
     rows = documents.where("doc_id is not null").select("doc_id", "text")
     runs = rows.mapInArrow(run, f"run long, doc_id {key}, first int, end int")
-    often = runs.groupBy("run").count().where("count > 1").select("run")
+    # Keys read from a table of their own let Spark split a very frequent run.
+    often = stage(runs.groupBy("run").count().where("count > 1").select("run"), "run-counts")
     runs = stage(runs.join(often, "run"), "repeated-runs")
     start = runs.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("start"))
-    later = runs.join(start, "run").where(F.struct("doc_id", "first") > F.col("start"))
+    later = runs.join(stage(start, "run-starts"), "run").where(F.struct("doc_id", "first") > F.col("start"))
     return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
 
 
