@@ -24,7 +24,7 @@ from jobsight.llm.words import ALPHANUMERIC, find_words, word_beginnings
 SAMPLE_DOCUMENTS = 10_000
 """About how many labelled documents the models are fitted on, at most."""
 
-FEATURES = 200
+FEATURES = 50
 """Words and beginnings that a category adds to what the models know."""
 
 FOLDS = 3
@@ -43,7 +43,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(text, len(parts)), np.concatenate(parts)
 
 
-def fit_logistic(seen: np.ndarray, truth: np.ndarray, penalty: float = 0.3) -> np.ndarray:
+def fit_logistic(seen: np.ndarray, truth: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     """Weights of a ridge logistic regression, the constant term last."""
     seen = np.column_stack([seen, np.ones(len(seen))])
     weights, ridge = np.zeros(seen.shape[1]), np.full(seen.shape[1], penalty)
