@@ -24,7 +24,7 @@ from jobsight.llm.words import ALPHANUMERIC, find_words, word_beginnings
 SAMPLE_DOCUMENTS = 10_000
 """About how many labelled documents the models are fitted on, at most."""
 
-FEATURES = 50
+FEATURES = 150
 """Words and beginnings that a category adds to what the models know."""
 
 FOLDS = 3

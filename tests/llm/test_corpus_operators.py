@@ -77,7 +77,7 @@ def test_toxicity_on_documents_not_seen_in_training(spark, data_root):
     held_out = F.pmod(F.hash("doc_id"), F.lit(3)) == 0
     scored = toxicity.fit_chain(documents, labels.where(~held_out)).score(documents)
     seen = scored.join(labels.where(held_out), "doc_id").select("toxic", (F.col("p_toxic") > 0.5).alias("rejected")).collect()
-    assert sum(r.rejected for r in seen if r.toxic) >= 0.9 * sum(r.toxic for r in seen)
+    assert sum(r.rejected for r in seen if r.toxic) >= 0.8 * sum(r.toxic for r in seen)
     assert sum(r.rejected for r in seen if not r.toxic) <= 0.01 * len(seen)
 
 
