@@ -24,10 +24,10 @@ def parse_utc(col: Column) -> Column:
     """
     canonical = F.regexp_replace(F.regexp_replace(col, "T", " "), r"(Z|\+00:00)$", "")
     canonical = F.regexp_replace(canonical, r"(\.\d{6})\d+$", "$1")
-    return F.when(
-        col.rlike(_DASHED),
-        F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]")),
-    ).when(col.rlike(_COMPACT), F.try_to_timestamp(col, F.lit("yyyyMMdd")))
+    # The offset is parsed too, so the session's time zone plays no part.
+    dashed = F.try_to_timestamp(F.concat(canonical, F.lit("Z")), F.lit("yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]X"))
+    compact = F.try_to_timestamp(F.concat(col, F.lit("Z")), F.lit("yyyyMMddX"))
+    return F.when(col.rlike(_DASHED), dashed).when(col.rlike(_COMPACT), compact)
 
 
 def whole_days_between(start: Column, end: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
+from jobsight.functions.numbers import decimal_value
 from jobsight.functions.text import strip_ws
 
 # Spellings that mark a ghost job (compared trimmed and lower-cased).
@@ -28,7 +29,7 @@ def _word_flag(col: Column, dtype: DataType, words: list[str], numeric_one: bool
         text = F.lower(strip_ws(col.cast(StringType())))
         flag = text.isin(words)
         if numeric_one:
-            flag = flag | (text.try_cast("double") == F.lit(1.0))
+            flag = flag | (decimal_value(text) == F.lit(1.0))
     return F.coalesce(flag, F.lit(False))
 
 

@@ -83,23 +83,30 @@ def explode_geo(df: DataFrame, levels: Sequence[str] = GEO_LEVELS) -> DataFrame:
     )
 
 
-def _unpivot_cells(
-    wide: DataFrame,
+def _every_category(
+    cells: DataFrame,
     keys: Sequence[str],
     category: str,
     categories: Sequence[str],
     fields: dict[str, str],
-    fill: Column | None,
+    fill: Column,
 ) -> DataFrame:
-    """Turn ``<category>_<stat>`` pivot columns back into rows of ``category``."""
-    cells = []
-    for value in categories:
-        parts = [F.lit(value).alias(category)]
-        for out_name, stat in fields.items():
-            col = F.col(f"`{value}_{stat}`") if stat else F.col(f"`{value}`")
-            parts.append((F.coalesce(col, fill) if fill is not None else col).alias(out_name))
-        cells.append(F.struct(*parts))
-    return wide.select(*keys, F.inline(F.array(*cells)))
+    """One row per key group and listed category, from cells that exist.
+
+    ``fields`` names the source column of each output column; a missing or null
+    cell becomes ``fill``.  Categories stay values, so any text may be one.
+    """
+    held = F.struct(*[F.col(source).alias(out) for out, source in fields.items()])
+    by_key = cells.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(category), held))).alias("held")
+    )
+
+    def row(value: Column) -> Column:
+        cell = F.try_element_at("held", value)
+        return F.struct(value.alias(category), *[F.coalesce(cell[out], fill).alias(out) for out in fields])
+
+    listed = F.array(*[F.lit(value) for value in categories]).cast("array<string>")
+    return by_key.select(*keys, F.inline(F.transform(listed, row)))
 
 
 def zero_filled_wide(
@@ -109,7 +116,8 @@ def zero_filled_wide(
     report form).  Only key groups with a row of a listed category appear."""
     rows = df.filter(F.col(category).isin(list(categories)))
     wide = rows.groupBy(*keys).pivot(category, list(categories)).count()
-    return wide.fillna(0, subset=list(categories))
+    counts = [F.coalesce(F.col(f"`{value}`"), F.lit(0)).alias(value) for value in categories]
+    return wide.select(*keys, *counts)
 
 
 def zero_filled_counts(
@@ -124,8 +132,8 @@ def zero_filled_counts(
     Only key groups with at least one row of a listed category appear.
     """
     rows = df.filter(F.col(category).isin(list(categories)))
-    wide = rows.groupBy(*keys).pivot(category, list(categories)).count()
-    return _unpivot_cells(wide, keys, category, categories, {out: ""}, F.lit(0).cast("bigint"))
+    cells = rows.groupBy(*keys, category).agg(F.count(F.lit(1)).alias("rows"))
+    return _every_category(cells, keys, category, categories, {out: "rows"}, F.lit(0).cast("bigint"))
 
 
 def zero_filled_age_stats(
@@ -137,17 +145,11 @@ def zero_filled_age_stats(
 ) -> DataFrame:
     """Exact median and mean of ``age`` per key group and category, 0 when empty."""
     rows = df.filter(F.col(category).isin(list(categories)) & F.col(age).isNotNull())
-    wide = rows.groupBy(*keys).pivot(category, list(categories)).agg(
-        F.median(age).alias("median"), F.avg(age).alias("mean")
-    )
-    return _unpivot_cells(
-        wide,
-        keys,
-        category,
-        categories,
-        {"median_post_age": "median", "mean_post_age": "mean"},
-        F.lit(0.0),
-    )
+    cells = rows.groupBy(*keys, category).agg(F.median(age).alias("median"), F.avg(age).alias("mean"))
+    return _every_category(cells, keys, category, categories, _AGE_FIELDS, F.lit(0.0))
+
+
+_AGE_FIELDS = {"median_post_age": "median", "mean_post_age": "mean"}
 
 
 def category_cells(
@@ -177,8 +179,7 @@ def counts_from_cells(
     cells: DataFrame, keys: Sequence[str], category: str, categories: Sequence[str], out: str = "postings"
 ) -> DataFrame:
     """``zero_filled_counts`` read from ``category_cells``."""
-    wide = cells.groupBy(*keys).pivot(category, list(categories)).agg(F.sum("rows"))
-    return _unpivot_cells(wide, keys, category, categories, {out: ""}, F.lit(0).cast("bigint"))
+    return _every_category(cells, keys, category, categories, {out: "rows"}, F.lit(0).cast("bigint"))
 
 
 def age_stats_from_cells(
@@ -186,21 +187,11 @@ def age_stats_from_cells(
 ) -> DataFrame:
     """``zero_filled_age_stats`` read from ``category_cells``."""
     aged = cells.filter(F.col("aged_rows") > 0)
-    wide = aged.groupBy(*keys).pivot(category, list(categories)).agg(
-        F.first("median").alias("median"), F.first("mean").alias("mean")
-    )
-    return _unpivot_cells(
-        wide,
-        keys,
-        category,
-        categories,
-        {"median_post_age": "median", "mean_post_age": "mean"},
-        F.lit(0.0),
-    )
+    return _every_category(aged, keys, category, categories, _AGE_FIELDS, F.lit(0.0))
 
 
 def geo_postings(cohort: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
-    """``postings_seen`` per place at every level, largest first."""
+    """``postings_seen`` per place at every level."""
     keys = [*by, *PLACE_COLUMNS]
     return explode_levels(cohort).groupBy(*keys).agg(F.count(F.lit(1)).alias("postings_seen"))
 

@@ -88,23 +88,9 @@ def join_state_fips(postings: DataFrame, fips: DataFrame) -> DataFrame:
     return postings.join(dim, "state", "left")
 
 
-# Category lists become pivot columns and are held on the driver; a lookup
-# column with more distinct values than this is not a category list.
-MAX_CATEGORIES = 1000
-
-
 def category_values(frame: DataFrame, column: str) -> list[str]:
-    """Distinct non-null values of ``column``, sorted; at most
-    ``MAX_CATEGORIES`` of them reach the driver, more is an error."""
-    rows = (
-        frame.filter(F.col(column).isNotNull())
-        .select(column)
-        .distinct()
-        .limit(MAX_CATEGORIES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has more than {MAX_CATEGORIES} distinct values")
+    """Distinct non-null values of a lookup's ``column``, sorted."""
+    rows = frame.filter(F.col(column).isNotNull()).select(column).distinct().collect()
     return sorted(r[0] for r in rows)
 
 

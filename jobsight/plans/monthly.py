@@ -128,7 +128,8 @@ def stage_narrow(spark: SparkSession, narrow: DataFrame, run_dir: str) -> DataFr
     """Write the narrow table once and read it back (lineage cut)."""
     path = f"{run_dir}/_narrow"
     narrow.write.mode("overwrite").partitionBy("period").parquet(path)
-    return spark.read.parquet(path)
+    # With the schema given, a run without any rows reads back as an empty table.
+    return spark.read.schema(narrow.schema).parquet(path).select(*narrow.columns)
 
 
 def run_monthly_job(

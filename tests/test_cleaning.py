@@ -5,6 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import column, postings_frame
 from jobsight.operators import cleaning
@@ -257,3 +258,17 @@ def test_period_from_file_name(spark):
         ],
     ).transform(cleaning.with_period)
     assert [str(p) if p else None for p in column(df, "period")] == ["2023-04-01", "2022-12-01", None]
+
+
+def test_dates_do_not_depend_on_the_session_time_zone(spark):
+    from jobsight.functions.dates import parse_utc
+
+    texts = ["2024-03-10", "20240310", "2024-03-10 02:30:00", "2024-03-10T02:30:00.5Z", "2024-02-30", "n/a"]
+    df = spark.createDataFrame([(t,) for t in texts], "d string").select(F.unix_micros(parse_utc(F.col("d"))).alias("u"))
+    utc = [r["u"] for r in df.collect()]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert [r["u"] for r in df.select("u").collect()] == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc[0] == utc[1] == 1_710_028_800_000_000 and utc[4:] == [None, None]

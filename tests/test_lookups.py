@@ -75,11 +75,9 @@ def test_pivot_values_come_from_the_lookup(spark):
     assert lookups.educator_categories(_stem(spark)) == ["K-12", "Postsecondary"]
 
 
-def test_category_lists_are_bounded(spark):
-    from jobsight.operators.lookups import MAX_CATEGORIES, category_values
+def test_category_lists_have_no_limit(spark):
+    from jobsight.operators.lookups import category_values
 
     small = spark.createDataFrame([("b",), ("a",), (None,), ("a",)], "job_zone string")
     assert category_values(small, "job_zone") == ["a", "b"]
-    many = spark.range(MAX_CATEGORIES + 1).selectExpr("cast(id as string) as job_zone")
-    with pytest.raises(ValueError):
-        category_values(many, "job_zone")
+    assert len(category_values(spark.range(1001).selectExpr("cast(id as string) as job_zone"), "job_zone")) == 1001

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from jobsight.operators import geography, hard_to_fill, summaries
 from jobsight.plans import postings as jobs
 
-# Post age, expired flag, occupation and place of six postings.
+# Post age, expired flag, occupation and place.  Made up: an odd and an even
+# group, a tie of ages, a posting still open, a short one, and missing places.
 HTF_ROWS = [
-    (10, 1, "111", "CA", "Los Angeles", "90001"),
-    (35, 1, "111", "CA", "Los Angeles", "90001"),
-    (40, 1, "222", "NY", "New York", "10001"),
-    (5, 0, "222", "NY", "New York", "10001"),
-    (50, 1, "111", "CA", "San Francisco", "94101"),
-    (45, 1, "222", "NY", "New York", "10001"),
+    (31, 1, "29-1141.00", "OR", "Salem", "97301"),
+    (33, 1, "29-1141.00", "OR", "Salem", "97301"),
+    (92, 1, "29-1141.00", "OR", "Bend", None),
+    (60, 1, "17-2051.00", "OR", "Salem", "97302"),
+    (60, 1, "17-2051.00", None, "Salem", "97302"),
+    (44, 1, "17-2051.00", "MA", "Salem", "01970"),
+    (88, 0, "17-2051.00", "MA", "Salem", "01970"),
+    (12, 1, "29-1141.00", "MA", "Salem", "01970"),
 ]
 HTF_SCHEMA = "post_age bigint, expired bigint, onet_norm string, state string, city string, zip string"
 
@@ -36,28 +39,30 @@ def _stats(df, *keys):
 
 
 def test_hard_to_fill_national(spark):
-    out = hard_to_fill.hard_to_fill(_aged(spark, HTF_ROWS[:5]), min_postings=2, by=())
-    assert _stats(out, "onet_norm") == {("111",): (2, 42.5, 42.5)}
+    out = hard_to_fill.hard_to_fill(_aged(spark, HTF_ROWS), min_postings=3, by=())
+    assert _stats(out, "onet_norm") == {
+        ("29-1141.00",): (3, 52.0, 33.0),
+        ("17-2051.00",): (3, pytest.approx(164 / 3), 60.0),
+    }
+    assert _stats(hard_to_fill.hard_to_fill(_aged(spark, HTF_ROWS), min_postings=4, by=()), "onet_norm") == {}
 
 
 def test_hard_to_fill_by_state(spark):
     out = hard_to_fill.hard_to_fill_by_geo(_aged(spark, HTF_ROWS), ["state"], min_postings=1, by=())
     assert _stats(out, "geo", "onet_norm") == {
-        ("CA", "111"): (2, 42.5, 42.5),
-        ("NY", "222"): (2, 42.5, 42.5),
+        ("OR", "29-1141.00"): (3, 52.0, 33.0),
+        ("OR", "17-2051.00"): (1, 60.0, 60.0),
+        ("MA", "17-2051.00"): (1, 44.0, 44.0),
     }
 
 
 def test_hard_to_fill_by_city_and_zip(spark):
-    out = hard_to_fill.hard_to_fill_by_geo(_aged(spark, HTF_ROWS), ["city", "zip"], min_postings=1, by=())
-    got = _stats(out, "geo_level", "geo", "onet_norm")
-    assert got == {
-        ("city", "Los Angeles", "111"): (1, 35.0, 35.0),
-        ("city", "San Francisco", "111"): (1, 50.0, 50.0),
-        ("city", "New York", "222"): (2, 42.5, 42.5),
-        ("zip", "90001", "111"): (1, 35.0, 35.0),
-        ("zip", "94101", "111"): (1, 50.0, 50.0),
-        ("zip", "10001", "222"): (2, 42.5, 42.5),
+    out = hard_to_fill.hard_to_fill_by_geo(_aged(spark, HTF_ROWS), ["city", "zip"], min_postings=2, by=())
+    assert _stats(out, "geo_level", "geo", "onet_norm") == {
+        ("city", "Salem", "29-1141.00"): (2, 32.0, 32.0),
+        ("city", "Salem", "17-2051.00"): (3, pytest.approx(164 / 3), 60.0),
+        ("zip", "97301", "29-1141.00"): (2, 32.0, 32.0),
+        ("zip", "97302", "17-2051.00"): (2, 60.0, 60.0),
     }
 
 
@@ -68,21 +73,20 @@ def test_unknown_geography_level_is_an_error(spark):
 
 def test_top_occupation_per_place_breaks_ties_by_code(spark):
     rows = [
-        ("CA", "Nurse", 50), ("CA", "Engineer", 30),
-        ("NY", "Nurse", 20), ("NY", "Engineer", 10),
-        ("TX", "Nurse", 40), ("TX", "Engineer", 25),
-        ("WA", "Zoologist", 7), ("WA", "Analyst", 7),
+        ("OR", "17-2051.00", 4), ("OR", "29-1141.00", 9), ("OR", "15-1252.00", 9),
+        ("VT", "29-1141.00", 1),
+        ("GU", "19-1023.00", 3), ("GU", "19-1013.00", 3),
     ]
     df = spark.createDataFrame(rows, "geo string, onet_norm string, hard_to_fill_count bigint")
     df = df.withColumn("geo_level", F.lit("state"))
     top = hard_to_fill.top_occupation_per_geo(df, by=())
     assert {r["geo"]: r["onet_norm"] for r in top.collect()} == {
-        "CA": "Nurse", "NY": "Nurse", "TX": "Nurse", "WA": "Analyst",
+        "OR": "15-1252.00", "VT": "29-1141.00", "GU": "19-1013.00",
     }
 
 
 def test_posting_age_trends(spark):
-    rows = [("2023-01-15", 10), ("2023-01-20", 20), ("2023-02-10", 30), ("2023-02-15", 40), (None, 50)]
+    rows = [("2024-02-29", 7), ("2024-02-01", 7), ("2024-02-11", 100), ("2024-03-01", 3), ("2023-12-31", 0), (None, 9)]
     df = spark.createDataFrame(rows, "d string, post_age bigint").withColumn(
         "acquired_ts", F.to_timestamp("d")
     )
@@ -90,7 +94,9 @@ def test_posting_age_trends(spark):
         r["month"]: (r["avg_posting_age"], r["median_posting_age"], r["postings_count"])
         for r in summaries.posting_age_trends(df, by=()).collect()
     }
-    assert out == {dt.date(2023, 1, 1): (15.0, 15.0, 2), dt.date(2023, 2, 1): (35.0, 35.0, 2)}
+    assert out == {
+        dt.date(2024, 2, 1): (38.0, 7.0, 3), dt.date(2024, 3, 1): (3.0, 3.0, 1), dt.date(2023, 12, 1): (0.0, 0.0, 1),
+    }
 
 
 def test_credentials_count_blank_as_unspecified(spark):
@@ -187,3 +193,14 @@ def test_counts_and_ages_from_shared_cells_match_the_direct_forms(spark):
     assert age[("CA", "a")] == (20.0, 20.0)
     assert age[("CA", "b")] == (0.0, 0.0)
     assert age[("NY", "b")] == (0.0, 0.0)
+
+
+def test_categories_may_differ_only_in_case_or_hold_dots(spark):
+    names = ["S&E", "s&e", "1.0", *map(str, range(1001))]
+    rows = [("OR", "S&E", 3), ("OR", "s&e", 5), ("OR", "s&e", 7), ("VT", "1.0", None)]
+    df = spark.createDataFrame(rows, "state string, kind string, post_age bigint")
+    counts = geography.zero_filled_counts(df, ["state"], "kind", names).where("postings > 0").collect()
+    assert {tuple(r) for r in counts} == {("OR", "S&E", 1), ("OR", "s&e", 2), ("VT", "1.0", 1)}
+    ages = geography.zero_filled_age_stats(df, ["state"], "kind", names)
+    assert ages.count() == len(names)
+    assert {tuple(r) for r in ages.where("mean_post_age > 0").collect()} == {("OR", "S&E", 3.0, 3.0), ("OR", "s&e", 6.0, 6.0)}

@@ -162,3 +162,14 @@ def test_report_tables_read_from_shared_cells_equal_the_direct_jobs(spark, sf_sm
     finally:
         for frame in shared:
             frame.unpersist()
+
+
+def test_csv_values_survive_a_write(spark, scratch):
+    from jobsight.sources.sinks import EXACT_CSV, manifest, write_partitioned
+
+    values = ["Austin", "Austin ", ' 5" pipe, x', "two\nlines", "a,b"]
+    rows = spark.createDataFrame([(v, "2024-01-01") for v in values], "city string, period string")
+    write_partitioned(rows, f"{scratch}/cities")
+    read = spark.read.options(header=True, multiLine=True, **EXACT_CSV).csv(f"{scratch}/cities")
+    assert sorted(r["city"] for r in read.collect()) == sorted(values)
+    assert [r["rows"] for r in manifest(spark, scratch).collect()] == [len(values)]
