@@ -3,8 +3,8 @@
 Unit vectors are filed in inverted lists by their nearest coarse centre, with
 their residual product-quantised.  A vector looks into every list that can hold
 a neighbour, measures distances there by table lookup, and compares what may be
-near enough exactly.  Long lists are split into blocks, so a task never holds
-more than a block of each side.
+near enough exactly.  Equal vectors are looked up once, and long lists are split
+into blocks, so a task never holds more than a block of each side.
 """
 
 from __future__ import annotations
@@ -83,13 +83,18 @@ class VectorIndex:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    """(vec_id, label, size, unit): vectors that can link, scaled to length 1 in double precision."""
+    """(vec_id, label, size, unit, same_a, same_b): vectors that can link.
+
+    ``unit`` is the vector scaled to length 1 in double precision; equal ones
+    agree in ``same_a`` and ``same_b``.
+    """
     rows = embeddings.where("vec_id is not null and label is not null and embedding is not null")
     rows = rows.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("v"))
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
     rows = rows.withColumn("length", length).where("length > 0 and length < double('infinity')")
     unit = F.transform("v", lambda x: x / F.col("length"))
-    return rows.select("vec_id", "label", F.size("v").alias("size"), unit.alias("unit")).dropDuplicates(["vec_id"])
+    rows = rows.select("vec_id", "label", F.size("v").alias("size"), unit.alias("unit")).dropDuplicates(["vec_id"])
+    return rows.withColumns({"same_a": F.xxhash64("unit"), "same_b": F.xxhash64(F.lit(1), "unit")})
 
 
 def link_vectors(embeddings: DataFrame, min_cosine: float = 0.98) -> DataFrame:
@@ -101,19 +106,22 @@ def link_vectors(embeddings: DataFrame, min_cosine: float = 0.98) -> DataFrame:
     null label, links with nothing, and vectors of different length never link.
     """
     rows = stage(_usable(embeddings), "unit-vectors")
-    sizes = [r["size"] for r in rows.select("size").distinct().limit(1_000).collect()]
-    found = [_links_of_size(rows.where(F.col("size") == size), size, min_cosine) for size in sizes]
+    same = ["label", "size", "same_a", "same_b"]
+    classes = stage(rows.groupBy(*same).agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vector-classes")
+    firsts = stage(rows.join(classes.select(F.col("id").alias("vec_id"), "copies"), "vec_id"), "distinct-vectors")
     key = embeddings.schema["vec_id"].dataType.simpleString()
-    links = embeddings.sparkSession.createDataFrame([], f"vec_id {key}, n long, least {key}")
-    for part in found:
-        links = links.unionAll(part)
+    links = embeddings.sparkSession.createDataFrame([], f"id {key}, n long, least {key}")
+    for (size,) in firsts.select("size").distinct().collect():
+        links = links.unionAll(_links_of_size(firsts.where(F.col("size") == size), size, min_cosine))
     links = stage(links, "vector-links")
-    counts = links.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    groups = connected_components(links.select(F.col("vec_id").alias("a"), F.col("least").alias("b")))
-    groups = groups.select(F.col("id").alias("vec_id"), F.col("component").alias("component_id"))
-    joined = embeddings.select("vec_id").join(counts, "vec_id", "left").join(stage(groups, "vector-groups"), "vec_id", "left")
+    counts = links.groupBy("id").agg(F.sum("n").alias("n"))
+    groups = stage(connected_components(links.select(F.col("id").alias("a"), F.col("least").alias("b"))), "vector-groups")
+    found = classes.join(counts, "id", "left").join(groups, "id", "left").select(
+        *same, (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id")
+    )
+    found = rows.select("vec_id", *same).join(found, same).select("vec_id", "n_links", "component_id")
     component = F.coalesce("component_id", "vec_id")
-    return joined.select(
+    return embeddings.select("vec_id").join(found, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
     )
 
@@ -138,12 +146,12 @@ def _links_of_size(rows: DataFrame, size: int, min_cosine: float) -> DataFrame:
             if batch.num_rows:
                 nearest, codes, error, lists = index.value.file(_matrix(batch["unit"], size), reach)
                 columns = [nearest.astype(np.int32), [c.tobytes() for c in codes], error, [p.astype(np.int32) for p in lists]]
-                columns = [batch["vec_id"], batch["label"], batch["unit"], *map(pa.array, columns)]
-                yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "label", "unit", "list", "codes", "error", "look"])
+                columns = [*batch.columns, *map(pa.array, columns)]
+                yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "label", "unit", "copies", "list", "codes", "error", "look"])
 
-    schema = f"vec_id {id_type}, label {label_type}, unit array<double>, list int, codes binary, error double, look array<int>"
-    filed = stage(rows.select("vec_id", "label", "unit").mapInArrow(file, schema), "vector-index")
-    members = filed.select("label", "list", "vec_id", "unit", "codes", "error")
+    schema = f"vec_id {id_type}, label {label_type}, unit array<double>, copies long, list int, codes binary, error double, look array<int>"
+    filed = stage(rows.select("vec_id", "label", "unit", "copies").mapInArrow(file, schema), "vector-index")
+    members = filed.select("label", "list", "vec_id", "unit", "copies", "codes", "error")
     seekers = filed.select("label", F.explode("look").alias("list"), "vec_id", "unit")
     blocks = [F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias(n) for n in ("rows", "columns")]
     grid = members.groupBy("label", "list").agg(blocks[0]).join(seekers.groupBy("label", "list").agg(blocks[1]), ["label", "list"])
@@ -155,7 +163,7 @@ def _links_of_size(rows: DataFrame, size: int, min_cosine: float) -> DataFrame:
         return side.join(grid, ["label", "list"]).select(*side.columns, place, every)
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        names = ["vec_id", "n", "least"]
+        names = ["id", "n", "least"]
         empty = pa.table([left["vec_id"][:0], pa.array([], pa.int64()), left["vec_id"][:0]], names=names)
         if not left.num_rows or not right.num_rows:
             return empty
@@ -170,7 +178,7 @@ def _links_of_size(rows: DataFrame, size: int, min_cosine: float) -> DataFrame:
             maybe &= asked_ids[part, None] != known_ids[None]
             columns = np.flatnonzero(maybe.any(0))
             linked[part, columns] = maybe[:, columns] & (asked[part] @ known[columns].T >= min_cosine)
-        counts, (seeking, held) = linked.sum(1), np.nonzero(linked)
+        counts, (seeking, held) = linked @ np.asarray(left["copies"]), np.nonzero(linked)
         least, least_known = asked_ids.copy(), known_ids.copy()
         while True:  # the smallest id reachable within the block pair
             before = least.sum(dtype=np.float64) + least_known.sum(dtype=np.float64)
@@ -188,4 +196,4 @@ def _links_of_size(rows: DataFrame, size: int, min_cosine: float) -> DataFrame:
     asked = dealt(seekers, "columns", "rows")
     # Names of their own tell the two sides of one table apart.
     asked = asked.select(*[F.col(c).alias(f"asked_{c}") for c in asked.columns]).groupBy(*[f"asked_{k}" for k in keys])
-    return known.cogroup(asked).applyInArrow(compare, f"vec_id {id_type}, n long, least {id_type}")
+    return known.cogroup(asked).applyInArrow(compare, f"id {id_type}, n long, least {id_type}")

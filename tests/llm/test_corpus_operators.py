@@ -92,7 +92,8 @@ def test_vector_links_match_all_pairs(spark):
     # Invented vectors: clusters of near copies, with odd ones added.
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(12, 16))
-    points = [(centres[i % 12] + draw.normal(size=16) * 0.12).tolist() for i in range(400)]
+    points = [(centres[i % 12] + draw.normal(size=16) * 0.12).tolist() for i in range(300)]
+    points += [points[i % 4] for i in range(100)]
     odd = [None, [0.0] * 16, [float("nan")] * 16, [None] + [1.0] * 15, [1.0, 2.0], [2.0, 4.0], []]
     rows = [(i, v, None if i % 50 == 7 else i % 2) for i, v in enumerate(points + odd)]
     got = {r.vec_id: r for r in near_vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
