@@ -32,6 +32,22 @@ def _check_levels(levels: Sequence[str]) -> None:
         raise ValueError(f"unknown geography level(s) {bad}; use state, city or zip")
 
 
+def age_stats(df: DataFrame, keys: Sequence[str], age: str = "post_age") -> DataFrame:
+    """``rows``, ``aged_rows`` (rows with an age), exact ``median`` and ``mean`` age per key group.
+
+    Rows are counted per age first, in a plain hash aggregation that shrinks
+    the data before the shuffle; the median is taken over those counts.
+    """
+    counts = df.groupBy(*keys, F.col(age).alias("_age")).agg(F.count(F.lit(1)).alias("_n"))
+    aged = F.sum(F.when(F.col("_age").isNotNull(), F.col("_n")))
+    return counts.groupBy(*keys).agg(
+        F.sum("_n").alias("rows"),
+        F.coalesce(aged, F.lit(0)).alias("aged_rows"),
+        F.percentile("_age", 0.5, F.col("_n")).alias("median"),
+        (F.sum(F.col("_age") * F.col("_n")) / aged).alias("mean"),
+    )
+
+
 def explode_levels(df: DataFrame, levels: Sequence[str] = GEO_LEVELS) -> DataFrame:
     """One row per input row and level whose key is complete.
 
@@ -145,7 +161,7 @@ def zero_filled_age_stats(
 ) -> DataFrame:
     """Exact median and mean of ``age`` per key group and category, 0 when empty."""
     rows = df.filter(F.col(category).isin(list(categories)) & F.col(age).isNotNull())
-    cells = rows.groupBy(*keys, category).agg(F.median(age).alias("median"), F.avg(age).alias("mean"))
+    cells = age_stats(rows, [*keys, category], age)
     return _every_category(cells, keys, category, categories, _AGE_FIELDS, F.lit(0.0))
 
 
@@ -166,13 +182,7 @@ def category_cells(
     counts and the zero-filled age statistics can be read
     (``counts_from_cells``, ``age_stats_from_cells``).
     """
-    rows = df.filter(F.col(category).isin(list(categories)))
-    return rows.groupBy(*keys, category).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(age).alias("aged_rows"),
-        F.median(age).alias("median"),
-        F.avg(age).alias("mean"),
-    )
+    return age_stats(df.filter(F.col(category).isin(list(categories))), [*keys, category], age)
 
 
 def counts_from_cells(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsight.operators.geography import GEO_LEVELS, explode_geo
+from jobsight.operators.geography import GEO_LEVELS, age_stats, explode_geo
 from jobsight.operators.lookups import join_state_fips
 
 AGE_THRESHOLD = 30
@@ -25,14 +25,12 @@ def _long_open(aged: DataFrame, age_threshold: int) -> DataFrame:
 
 
 def _htf_stats(rows: DataFrame, keys: Sequence[str], min_postings: int) -> DataFrame:
-    return (
-        rows.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("hard_to_fill_count"),
-            F.avg("post_age").alias("avg_posting_age"),
-            F.median("post_age").alias("median_posting_age"),
-        )
-        .filter(F.col("hard_to_fill_count") >= F.lit(min_postings))
+    stats = age_stats(rows, keys).filter(F.col("rows") >= F.lit(min_postings))
+    return stats.select(
+        *keys,
+        F.col("rows").alias("hard_to_fill_count"),
+        F.col("mean").alias("avg_posting_age"),
+        F.col("median").alias("median_posting_age"),
     )
 
 
@@ -64,6 +62,21 @@ def hard_to_fill_by_geo(
     return _htf_stats(rows, [*by, "geo_level", "geo", "onet_norm"], min_postings)
 
 
+def hard_to_fill_by_state_city(
+    aged: DataFrame,
+    age_threshold: int = AGE_THRESHOLD,
+    min_postings: int = MIN_POSTINGS,
+    by: Sequence[str] = ("period",),
+) -> DataFrame:
+    """As ``hard_to_fill`` per city within its state.
+
+    Equally named cities of two states are two places, and each must reach
+    ``min_postings`` by itself.  Rows without a state or city are left out.
+    """
+    placed = aged.filter(F.col("state").isNotNull() & F.col("city").isNotNull())
+    return _htf_stats(_long_open(placed, age_threshold), [*by, "state", "city", "onet_norm"], min_postings)
+
+
 def top_per_group(
     df: DataFrame, keys: Sequence[str], count_col: str, tie_col: str
 ) -> DataFrame:

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Tag sets are a classifier's output width; anything larger is a mistake.
-MAX_CLASSES = 10_000
-
 
 def _complete(df: DataFrame, columns: Sequence[str] | None) -> Column:
     # No null in any column, and no NaN in floating-point ones.
@@ -73,6 +70,12 @@ class LineModel:
         return json.dumps(asdict(self))
 
 
+def save_report(spark: SparkSession, path: str, **values: float | None) -> None:
+    """Write named figures of a run as one JSON row that can be read later."""
+    row = spark.range(1).select(*[F.lit(v).cast("double" if isinstance(v, float) else "long").alias(k) for k, v in values.items()])
+    row.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+
+
 def fit_line_table(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """One row: least-squares ``slope``, ``intercept``, training ``r2`` and ``n``."""
     return points.agg(
@@ -103,11 +106,12 @@ def regression_metrics(scored: DataFrame, y: str = "y") -> DataFrame:
 
 
 def tag_list(classes: DataFrame) -> list[tuple[int, str]]:
-    """(tag_index, tag) pairs of a class table, checked to be small."""
-    rows = classes.select("tag_index", "tag").limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    return sorted((int(r[0]), r[1]) for r in rows)
+    """(tag_index, tag) pairs of a class table.
+
+    Every scored row holds one probability per class, so the list is no longer
+    than one row's array.
+    """
+    return sorted((int(r[0]), r[1]) for r in classes.select("tag_index", "tag").collect())
 
 
 def threshold_predict(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsight.operators.geography import zero_filled_counts
+from jobsight.operators.geography import age_stats, zero_filled_counts
 
 BY = ("period",)
 
@@ -103,14 +103,13 @@ def approx_pay_by_occupation(
 def posting_age_trends(aged: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Mean, exact median and count of ``post_age`` per month of acquisition."""
     rows = aged.filter(F.col("post_age").isNotNull() & F.col("acquired_ts").isNotNull())
-    return (
-        rows.withColumn("month", F.trunc(F.to_date("acquired_ts"), "month"))
-        .groupBy(*by, "month")
-        .agg(
-            F.avg("post_age").alias("avg_posting_age"),
-            F.median("post_age").alias("median_posting_age"),
-            F.count(F.lit(1)).alias("postings_count"),
-        )
+    rows = rows.withColumn("month", F.trunc(F.to_date("acquired_ts"), "month"))
+    return age_stats(rows, [*by, "month"]).select(
+        *by,
+        "month",
+        F.col("mean").alias("avg_posting_age"),
+        F.col("median").alias("median_posting_age"),
+        F.col("rows").alias("postings_count"),
     )
 
 
@@ -132,6 +131,19 @@ def daily_total_series(national: DataFrame, by: Sequence[str] = BY) -> DataFrame
     )
 
 
+def work_modes(flagged: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Postings per occupation by whether they offer remote work, on-site work, both or neither."""
+    remote, onsite = (F.coalesce(F.col(c), F.lit(False)) for c in ("is_remote", "is_onsite"))
+    return flagged.groupBy(*by, "onet_norm").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(remote & ~onsite).alias("remote_only"),
+        F.count_if(~remote & onsite).alias("onsite_only"),
+        F.count_if(remote & onsite).alias("both"),
+        F.count_if(~remote & ~onsite).alias("neither"),
+        F.avg(remote.cast("double")).alias("remote_share"),
+    )
+
+
 # Dimensions ranked by top_n: report name -> column.
 TOP_N_DIMENSIONS = ["state", "onet_norm", "application_company"]
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.operators import modeling
+from jobsight.session import new_run_dir
 from jobsight.sources.tables import DataFolder
 
 log = logging.getLogger(__name__)
@@ -20,15 +21,24 @@ def _clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.drop_incomplete_rows(DataFolder(spark, data_dir).regression_points())
 
 
-def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points with point_id, x and y all present; counts are logged."""
+def drop_incomplete_rows(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Points with point_id, x and y all present.
+
+    Row counts before and after are written to ``report_path`` (default: a fresh
+    folder below the session's shared checkpoint folder).
+    """
     points = DataFolder(spark, data_dir).regression_points()
-    modeling.count_complete(points)
+    before, after = modeling.count_complete(points)
+    path = report_path or f"{new_run_dir(spark, 'complete_rows')}/report"
+    modeling.save_report(spark, path, rows_before=before, rows_after=after)
     return modeling.drop_incomplete_rows(points)
 
 
-def fit_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.fit_line_table(_clean_points(spark, data_dir))
+def fit_regression(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the line, save it to ``model_path`` (default: a fresh folder) and return it as saved."""
+    path = model_path or f"{new_run_dir(spark, 'regression')}/model"
+    modeling.fit_line(_clean_points(spark, data_dir)).save(spark, path)
+    return spark.read.schema("slope double, intercept double, r2 double, n bigint").json(path)
 
 
 def score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +57,9 @@ def regression_train_eval(
     """Drop incomplete rows, fit, save the model, score and report metrics.
 
     The model is saved to ``model_path`` (default: a fresh folder below the
-    session's shared checkpoint folder) and read back for scoring.
+    session's shared checkpoint folder) and read back for scoring.  Row counts
+    and metrics are written beside it, to ``<model_path>_report``.
     """
-    from jobsight.session import new_run_dir
-
     points = DataFolder(spark, data_dir).regression_points()
     before, after = modeling.count_complete(points)
     model = modeling.fit_line(modeling.drop_incomplete_rows(points))
@@ -58,6 +67,7 @@ def regression_train_eval(
     model.save(spark, path)
     saved = modeling.LineModel.load(spark, path)
     metrics = modeling.regression_metrics(modeling.score_line(points, saved)).first()
+    modeling.save_report(spark, f"{path}_report", rows_before=before, rows_after=after, **metrics.asDict())
     log.info(
         "regression: rows %d -> %d, model %s, mean_pred %s, mse %s",
         before, after, saved.to_json(), metrics["mean_pred"], metrics["mse"],

@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from jobsight.functions.dates import period_of_file
 from jobsight.operators import cleaning, geography, hard_to_fill, lookups, summaries
 from jobsight.session import new_run_dir
-from jobsight.sources.sinks import manifest, write_partitioned, write_tables_sharing
+from jobsight.sources.sinks import (
+    empty_outdated,
+    manifest,
+    partition_files,
+    write_partitioned,
+    write_tables_sharing,
+)
 from jobsight.sources.tables import DataFolder, as_folder
 
 log = logging.getLogger(__name__)
@@ -48,9 +54,25 @@ NARROW_COLUMNS = [
 COMPLETION_TABLE = "_completed_periods"
 
 
-def narrow_stem_postings(data: DataFolder, stem_only: bool = True) -> DataFrame:
+def postings_of(data: DataFolder, periods: Sequence[str] | None) -> DataFrame:
+    """All postings, or those of ``periods``.
+
+    Months are chosen by the names of their files, which the Parquet reader can
+    test before it reads rows; a period computed per row would read everything.
+    """
+    if periods is None:
+        return data.postings()
+    files = data.postings().select("source_file").distinct()
+    wanted = [F.lit(p).cast("date") for p in periods]
+    names = [r[0] for r in files.filter(period_of_file(F.col("source_file")).isin(wanted)).collect()]
+    return data.postings().filter(F.col("source_file").isin(names))
+
+
+def narrow_stem_postings(
+    data: DataFolder, stem_only: bool = True, periods: Sequence[str] | None = None
+) -> DataFrame:
     """The columns the summaries need, over the STEM cohort by default."""
-    postings = data.postings().transform(cleaning.with_period).transform(
+    postings = postings_of(data, periods).transform(cleaning.with_period).transform(
         cleaning.with_occupation_codes
     )
     if stem_only:
@@ -137,18 +159,19 @@ def run_monthly_job(
     data_dir: str,
     out_dir: str,
     periods: Sequence[str] | None = None,
+    stem_only: bool = True,
 ) -> list[str]:
     """Build and write the 22 tables for all periods (or only ``periods``,
-    given as 'YYYY-MM-DD' month starts).  Completion is recorded only after
-    every table is written."""
+    given as 'YYYY-MM-DD' month starts), over STEM postings or all.  A table
+    without rows for a rerun period is left empty there.  Completion is recorded
+    only after every table is written."""
     data = as_folder(spark, data_dir)
-    narrow = narrow_stem_postings(data)
-    if periods is not None:
-        narrow = narrow.filter(F.col("period").isin([F.lit(p).cast("date") for p in periods]))
-    staged = stage_narrow(spark, narrow, out_dir)
+    staged = stage_narrow(spark, narrow_stem_postings(data, stem_only, periods), out_dir)
     shared: list[DataFrame] = []
     tables = summary_tables(staged, data, shared)
+    before = partition_files(spark, out_dir)
     written = write_tables_sharing(tables, shared, out_dir)
+    empty_outdated(spark, tables, out_dir, before, periods)
     # Every period the run covered is done, including one whose postings hold
     # no STEM rows (it has nothing to write but must not stay pending).
     covered = _input_periods(data)
@@ -227,15 +250,17 @@ def incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save enriched postings as Parquet partitioned by period and read them back.
+def save_clean_postings(
+    spark: SparkSession, data_dir: str, path: str, periods: Sequence[str] | None = None
+) -> DataFrame:
+    """Save enriched postings at ``path``, partitioned by period, and read them back.
 
-    Dynamic partition overwrite makes the write rerunnable: a rerun replaces
-    the periods it writes and leaves the others untouched.
+    A rerun, of all periods or only ``periods``, replaces what it writes and
+    leaves the other periods untouched.
     """
-    data = DataFolder(spark, data_dir)
+    data = as_folder(spark, data_dir)
     rows = (
-        data.postings()
+        postings_of(data, periods)
         .transform(cleaning.with_period)
         .transform(cleaning.with_occupation_codes)
         .transform(cleaning.with_post_age)
@@ -243,10 +268,12 @@ def write_clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = lookups.join_stem_groups(rows, data.stem_lookup()).drop("education")
     rows = lookups.join_job_zones(rows, data.job_zone_lookup())
-    path = f"{new_run_dir(spark, 'clean_postings')}/postings"
-    # Row-level and already laid out by month (one source file per month):
-    # no extra shuffle before the write.
-    write_partitioned(rows, path, fmt="parquet", rebalance=False)
-    return spark.read.parquet(path).select(
+    write_partitioned(rows, path, fmt="parquet")
+    return spark.read.schema(rows.schema).parquet(path).select(
         "period", "job_id", "state", "onet_norm", "soc_code", "post_age", "stem_group", "job_zone"
     )
+
+
+def write_clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``save_clean_postings`` into a fresh folder."""
+    return save_clean_postings(spark, data_dir, f"{new_run_dir(spark, 'clean_postings')}/postings")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.operators import cleaning, geography, hard_to_fill, lookups, summaries
+from jobsight.operators import cleaning, geography, hard_to_fill, lookups, summaries, vacancies
 from jobsight.sources.files import read_postings
 from jobsight.sources.tables import STANDARD_POSTING_COLUMNS, DataFolder, as_folder
 
@@ -338,6 +338,31 @@ def qa_sample(spark: SparkSession, data_dir: str, size: int = 25) -> DataFrame:
     return summaries.qa_sample(cohort, size).select("period", *summaries.QA_COLUMNS)
 
 
+def work_mode_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How STEM postings offer remote and on-site work, per month and occupation."""
+    return summaries.work_modes(stem_postings(as_folder(spark, data_dir)).transform(cleaning.with_work_mode_flags))
+
+
+# ---------------------------------------------------------------- vacancies
+
+
+def _history(data: DataFolder) -> DataFrame:
+    # The ZIP code is taken as written.
+    return vacancies.posting_history(base_postings(data).withColumn("zip", F.col("zipcode")))
+
+
+def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per posting, merged from all monthly files that carry it."""
+    return _history(as_folder(spark, data_dir)).drop("periods")
+
+
+def vacancy_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct vacancies seen, opened, closed and vanished per month and state."""
+    data = as_folder(spark, data_dir)
+    latest = data.postings().transform(cleaning.with_period).agg(F.max("period")).first()[0]
+    return vacancies.vacancy_flow(_history(data), latest)
+
+
 # ---------------------------------------------------------------- hard to fill
 
 HTF_STATS = ["hard_to_fill_count", "avg_posting_age", "median_posting_age"]
@@ -353,6 +378,12 @@ def hard_to_fill_by_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("period", "geo_level", "geo", "onet_norm", *HTF_STATS)
 
 
+def hard_to_fill_by_state_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard-to-fill occupations per period and city within its state."""
+    out = hard_to_fill.hard_to_fill_by_state_city(stem_postings(as_folder(spark, data_dir)))
+    return out.select("period", "state", "city", "onet_norm", *HTF_STATS)
+
+
 def top_occupation_per_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     top = hard_to_fill.top_occupation_per_geo(hard_to_fill_by_geo(spark, data_dir))
     return top.select("period", "geo_level", "geo", "onet_norm", *HTF_STATS)

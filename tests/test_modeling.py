@@ -42,6 +42,18 @@ def test_saved_model_round_trips(spark, scratch):
     assert (back.slope, back.intercept, back.r2, back.n) == pytest.approx((model.slope, model.intercept, model.r2, model.n))
 
 
+def test_runs_leave_their_model_and_figures(spark, sf_small, scratch):
+    from jobsight.plans import modeling as jobs
+
+    row = jobs.fit_regression(spark, sf_small, f"{scratch}/line").first()
+    assert modeling.LineModel.load(spark, f"{scratch}/line").slope == row["slope"]
+    kept = jobs.drop_incomplete_rows(spark, sf_small, f"{scratch}/rows").count()
+    assert spark.read.json(f"{scratch}/rows").first()["rows_after"] == kept
+    result = jobs.regression_train_eval(spark, sf_small, f"{scratch}/run").first()
+    report = spark.read.json(f"{scratch}/run_report").first()
+    assert (report["rows_after"], report["mse"]) == (kept, pytest.approx(result["mse"]))
+
+
 def test_threshold_rule(spark):
     rows = [
         (1, [0.1, 0.7, 0.1, 0.1]),   # clear winner

@@ -38,6 +38,39 @@ def test_write_clean_postings_keeps_every_row(spark, sf_small):
     ]
 
 
+def test_one_period_of_clean_postings_is_replaced_alone(spark, sf_small, scratch):
+    path = os.path.join(scratch, "clean")
+    first = monthly.save_clean_postings(spark, sf_small, path).groupBy("period").count().orderBy("period").collect()
+    period = str(first[-1]["period"])
+    kept = {d: os.listdir(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("period=") and period not in d}
+    again = monthly.save_clean_postings(spark, sf_small, path, periods=[period])
+    assert again.groupBy("period").count().orderBy("period").collect() == first
+    assert all(os.listdir(os.path.join(path, d)) == files for d, files in kept.items())
+
+
+def test_chosen_periods_are_tested_by_the_parquet_reader(spark, sf_small):
+    from jobsight.sources.tables import DataFolder
+
+    rows = monthly.postings_of(DataFolder(spark, sf_small), ["2023-01-01"])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters") :].split("]")[0]
+    assert "source_file" in pushed
+
+
+def test_a_rerun_empties_tables_that_lost_their_rows(spark, scratch):
+    from jobsight.sources.sinks import empty_outdated, manifest, partition_files, write_tables
+
+    rows = [("a", "2024-01-01"), ("b", "2024-02-01"), ("c", "2024-03-01")]
+    rows = spark.createDataFrame(rows, "name string, period string")
+    assert partition_files(spark, scratch) == []
+    write_tables({"t": rows}, scratch)
+    before = partition_files(spark, scratch)
+    corrected = {"t": rows.where("name = 'b'")}
+    write_tables(corrected, scratch)
+    empty_outdated(spark, corrected, scratch, before, ["2024-01-01", "2024-02-01"])
+    assert sorted(r["period"] for r in manifest(spark, scratch).collect()) == ["2024-02-01", "2024-03-01"]
+
+
 def test_backfill_after_a_stop_equals_a_full_run(spark, sf_small, scratch):
     full = os.path.join(scratch, "full")
     monthly.run_monthly_job(spark, sf_small, full)
