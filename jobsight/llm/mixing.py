@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
-from jobsight.llm.tables import stage
+from jobsight.llm.tables import stage, unused_name
 from jobsight.llm.words import SPACE_SEPARATED, count_words, text_slices
 
 ROWS_PER_RUN = 20_000
@@ -63,7 +63,7 @@ def mix_sources(
     source without a schedule is left out of the result.  Added columns:
 
     - ``size``: words of the text, 0 for null; ``source_size``, ``target``: words
-      the source has and words the mix wants of it
+      the source has and words the mix wants of it (0 and 0 if its texts are all empty)
     - ``taken``: words the mix takes of the document, repeats counted.  A
       source's stream of documents, in an order fixed by ``doc_id``, is read
       until the target is met, so only its last document counts in part.
@@ -71,7 +71,8 @@ def mix_sources(
       stream is written if its middle lies before the target
     - ``position``: when its first copy is due, 0 (start) to 1 (end)
 
-    Input columns with the names of added ones are replaced.
+    Input columns with the names of added ones are replaced, and those named
+    ``place``, ``run``, ``before``, ``start``, ``end`` or ``stream`` are left out.
     """
     rows = documents.drop(*_ADDED).withColumn("size", word_count(F.col("text")))
     rows = rows.withColumn("place", F.xxhash64(F.lit("mix"), F.col("doc_id")))
@@ -105,10 +106,10 @@ def mix_sources(
     placed = rows.withColumn("stream", F.sum("size").over(stream) - F.col("size")).alias("d")
     placed = placed.join(held.alias("h"), F.expr("d.source <=> h.source and d.run = h.run"))
     before = F.col("before") + F.col("stream")
-    full = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    full = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.col("target") - full * F.col("source_size")
     extra = F.greatest(F.lit(0), F.least(F.col("size"), F.round(rest).cast("long") - before))
-    due = (before + F.col("size") / 2) / F.col("target")
+    due = F.try_divide(before + F.col("size") / 2, F.col("target"))
     return placed.select(
         *[f"d.{c}" for c in rows.columns if c not in ("place", "run")],
         "source_size",
@@ -149,7 +150,12 @@ def cyclic_schedules(documents: DataFrame) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
-    """The mix itself: whole documents in training order, repeated as often as taken."""
-    mixed = mix_sources(documents, stage(cyclic_schedules(documents), "mix-schedules"))
+    """The mix itself: whole documents in training order, repeated as often as taken.
+
+    All columns stay as they are, whatever their names.
+    """
+    row = unused_name(documents, "document")
+    packed = documents.select(F.struct(*documents.columns).alias(row), "doc_id", "source", "text")
+    mixed = mix_sources(packed, stage(cyclic_schedules(documents), "mix-schedules"))
     copies = mixed.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-    return in_training_order(copies).select(*documents.columns)
+    return in_training_order(copies.select(row, "doc_id", "position")).select(f"{row}.*")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from jobsight.llm.tables import stage
+from jobsight.llm.tables import stage, unused_name
 
 FAN_IN = 50_000
 """Most partial partitions that one task combines."""
@@ -104,30 +104,35 @@ def shard_documents(documents: DataFrame, shards: int = 16, fan_in: int = FAN_IN
     ``grown_shard``, the place under one more shard, is null.  Repeated rows
     stay.  Input columns with these names are replaced.
     """
-    rows = documents.drop("size", "text_crc32", "law", "shard", "slot", "grown_shard", "unit", "run", "before")
+    rows = documents.drop("size", "text_crc32", "law", "shard", "slot", "grown_shard")
+    unit, run, before = (unused_name(rows, n) for n in ("unit", "run", "before"))
+    kept = rows.columns
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     rows = rows.select("*", size.alias("size"), F.crc32("text").alias("text_crc32"))
     # The checksum is part of the key only through the hash of all three.
-    rows = rows.withColumn("unit", F.xxhash64(F.xxhash64("text"), "text_crc32", "size"))
-    groups = stage(rows.groupBy("unit").agg(F.sum("size").alias("bytes")), "shard-groups")
-    placed = rows.join(stage(_group_shards(groups, shards, fan_in), "shard-places"), "unit")
+    rows = rows.withColumn(unit, F.xxhash64(F.xxhash64("text"), "text_crc32", "size"))
+    groups = stage(rows.groupBy(F.col(unit).alias("unit")).agg(F.sum("size").alias("bytes")), "shard-groups")
+    places = stage(_group_shards(groups, shards, fan_in), "shard-places")
+    placed = rows.join(places.withColumnRenamed("unit", unit), unit)
 
     # Rows are numbered in short runs; a run starts after the rows of earlier runs.
     total = rows.select(F.count(F.lit(1)).alias("n")).first()["n"]
     runs = max(1, total // (ROWS_PER_RUN * shards))
-    placed = placed.withColumn("run", F.pmod(F.xxhash64("doc_id"), F.lit(runs)))
-    held = placed.groupBy("shard", "run").count()
-    earlier = Window.partitionBy("shard").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    starts = held.select("shard", "run", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    number = F.row_number().over(Window.partitionBy("shard", "run").orderBy("doc_id", "unit"))
+    placed = placed.withColumn(run, F.pmod(F.xxhash64("doc_id"), F.lit(runs)))
+    held = placed.groupBy("shard", run).agg(F.count(F.lit(1)).alias("held"))
+    earlier = Window.partitionBy("shard").orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    starts = held.select("shard", run, F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias(before))
+    number = F.row_number().over(Window.partitionBy("shard", run).orderBy("doc_id", unit))
     return (
         placed.withColumn("slot", number - 1)
-        .join(stage(starts, "shard-starts"), ["shard", "run"])
+        .join(stage(starts, "shard-starts"), ["shard", run])
         .select(
-            *[c for c in rows.columns if c != "unit"],
+            *kept,
+            "size",
+            "text_crc32",
             F.lit("bytes").alias("law"),
             F.col("shard").cast("int").alias("shard"),
-            (F.col("slot") + F.col("before")).cast("long").alias("slot"),
+            (F.col("slot") + F.col(before)).cast("long").alias("slot"),
             F.lit(None).cast("int").alias("grown_shard"),
         )
     )

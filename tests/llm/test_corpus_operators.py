@@ -65,6 +65,19 @@ def test_mix_meets_targets(documents):
         assert abs(taken[source] - target[source]) <= 1
 
 
+def test_columns_with_any_name_pass_through(spark):
+    # Invented rows whose extra columns are named like the operators' working columns.
+    names = ["size", "run", "before", "unit", "start", "end", "place", "stream", "copies", "position", "document"]
+    columns = ", ".join(f"{n} string" for n in names)
+    texts = ["a few words", "a few words", None, "", "x " * 500]
+    rows = spark.createDataFrame([(i, t, None if i == 3 else "s", *names) for i, t in enumerate(texts)], f"doc_id long, text string, source string, {columns}")
+    mixed = mixing.mix_documents(rows)
+    assert mixed.columns == rows.columns and all(list(r)[3:] == names for r in mixed.collect())
+    shards = sharding.shard_documents(rows, 2)
+    assert shards.count() == len(texts) and all([r[n] for n in names[1:]] == names[1:] for r in shards.collect())
+    assert mixing.mix_documents(rows.limit(0)).count() == 0
+
+
 def test_moments_invert_the_schedule(spark):
     rows = spark.createDataFrame([(s / 10, a, b) for s in range(11) for a, b in ((4.5, 1.5), (0.0, 2.0), (1.0, 1.0))], "share double, a double, b double")
     for row in rows.withColumn("t", mixing.moment(F.col("share"), F.col("a"), F.col("b"))).collect():
