@@ -86,6 +86,42 @@ def complete_geographies(yearly: DataFrame, stacked: DataFrame, year: int) -> Da
     return yearly.select(*YEARLY_COLUMNS).unionByName(missing)
 
 
+def yearly_htf_by_zip(htf: DataFrame, seen: DataFrame, stem_lookup: DataFrame) -> DataFrame:
+    """Yearly hard-to-fill counts per ZIP code, occupation and STEM group.
+
+    ``htf`` has monthly counts per place and occupation, ``seen`` the places with
+    postings.  ZIP codes shorter than five characters lost leading zeros, which
+    are put back.  A ZIP code seen in a year without hard-to-fill postings gets
+    one uncategorized row of zeros.
+    """
+
+    def at_zip(rows: DataFrame, text: str) -> DataFrame:
+        whole = F.when(F.length(text) < 5, F.lpad(text, 5, "0")).otherwise(F.col(text))
+        return rows.filter("geo_level = 'zip'").withColumns({"zip": whole, "year": F.year("period")})
+
+    place = ["year", "zip"]
+    monthly = at_zip(htf, "geo").groupBy(*place, "onet_norm", "period").agg(F.sum("hard_to_fill_count").alias("n"))
+    yearly = monthly.groupBy(*place, "onet_norm").agg(
+        F.sum("n").cast("double").alias("total_htf"), F.avg("n").alias("avg_htf")
+    )
+    largest = Window.partitionBy(*place).orderBy(F.desc("total_htf"), "onet_norm")
+    yearly = yearly.withColumn("top_onet_norm", F.first("onet_norm").over(
+        largest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    groups = clean_stem_lookup(stem_lookup).filter("soc_code != ''").select("soc_code", "stem_group").distinct()
+    found = yearly.withColumn("soc_code", soc_code(F.col("onet_norm"))).join(groups, "soc_code", "left")
+    columns = [*place, "onet_norm", "stem_group", "total_htf", "avg_htf", "top_onet_norm"]
+    none = F.lit(None).cast("string")
+    others = at_zip(seen, "zip").select(*place).subtract(yearly.select(*place)).select(
+        *place,
+        none.alias("onet_norm"),
+        F.lit(UNCATEGORIZED).alias("stem_group"),
+        F.lit(0.0).alias("total_htf"),
+        F.lit(0.0).alias("avg_htf"),
+        none.alias("top_onet_norm"),
+    )
+    return found.select(*columns).unionByName(others)
+
+
 def group_folder(yearly: DataFrame) -> DataFrame:
     """Add ``folder``: the STEM group (null as Uncategorized) made safe for a
     folder name; characters other than letters, digits, '_', white space,

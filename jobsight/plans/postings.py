@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.operators import cleaning, geography, hard_to_fill, lookups, summaries, vacancies
+from jobsight.operators import cleaning, file_check, geography, hard_to_fill, lookups, summaries, trends, vacancies
 from jobsight.sources.files import read_postings
 from jobsight.sources.tables import STANDARD_POSTING_COLUMNS, DataFolder, as_folder
 
@@ -343,6 +343,21 @@ def work_mode_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.work_modes(stem_postings(as_folder(spark, data_dir)).transform(cleaning.with_work_mode_flags))
 
 
+def occupation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which STEM occupations gain or lose demand from month to month."""
+    data = as_folder(spark, data_dir)
+    # One value per monthly file.
+    months = data.postings().transform(cleaning.with_period).select("period").distinct().dropna().collect()
+    return trends.occupation_trends(lookups.stem_cohort(base_postings(data), data.stem_lookup()), sorted(r[0] for r in months))
+
+
+def posting_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each monthly file have which fault."""
+    data = as_folder(spark, data_dir)
+    data.require_posting_columns()
+    return file_check.file_faults(data.postings(), data.stem_lookup(), data.state_fips())
+
+
 # ---------------------------------------------------------------- vacancies
 
 

@@ -119,7 +119,9 @@ def report_tables(
 
 
 def build_geography_report(spark: SparkSession, data_dir: str, out_dir: str) -> list[str]:
-    staged = stage_report_postings(DataFolder(spark, data_dir), f"{out_dir}/_cohort")
+    data = DataFolder(spark, data_dir)
+    data.require_posting_columns()
+    staged = stage_report_postings(data, f"{out_dir}/_cohort")
     shared: list[DataFrame] = []
     tables = report_tables(spark, staged, shared)
     return write_tables_sharing(tables, shared, out_dir)

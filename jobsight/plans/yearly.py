@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.operators import hard_to_fill, panels, yearly
+from jobsight.plans import postings
 from jobsight.session import new_run_dir
 from jobsight.sources.sinks import write_partitioned
 from jobsight.sources.tables import DataFolder
 
 DEFAULT_YEAR = 2023
 
-SPLIT_COLUMNS = ["folder", *yearly.YEARLY_COLUMNS]
-
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFolder, DataFrame]:
     data = DataFolder(spark, data_dir)
@@ -36,13 +35,13 @@ def complete_geographies(spark: SparkSession, data_dir: str, year: int = DEFAULT
 
 
 def write_by_stem_group(completed: DataFrame, path: str) -> DataFrame:
-    """Write one folder per STEM group and return what reads back."""
+    """Write one folder per STEM group and return what reads back, with the ``folder``."""
     rows = yearly.group_folder(completed)
     write_partitioned(rows, path, fmt="parquet", partition_by=("folder",))
     spark = completed.sparkSession
     # Read with the written schema: a year with no rows leaves no part files,
     # and the result is then an empty table rather than a schema error.
-    return spark.read.schema(rows.schema).parquet(path).select(*SPLIT_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(path).select("folder", *completed.columns)
 
 
 def split_by_stem_group(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -50,6 +49,16 @@ def split_by_stem_group(spark: SparkSession, data_dir: str, year: int = DEFAULT_
     return write_by_stem_group(complete_geographies(spark, data_dir, year), path)
 
 
+def yearly_htf_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard-to-fill occupations per year and ZIP code, written as one table per STEM group."""
+    summary = yearly.yearly_htf_by_zip(
+        postings.hard_to_fill_by_geo(spark, data_dir),
+        postings.geo_postings(spark, data_dir),
+        DataFolder(spark, data_dir).stem_lookup(),
+    )
+    return write_by_stem_group(summary, f"{new_run_dir(spark, 'yearly_zip')}/by_stem_group").drop("folder")
+
+
 def yearly_map_table(labelled: DataFrame, data: DataFolder) -> DataFrame:
     """Each state's top occupation by yearly total, joined to its map area."""
     top = (

@@ -212,8 +212,13 @@ def scan_posting_folder(
     return union_posting_files(spark, select_posting_files(spark, folder, pattern), columns)
 
 
-# A comma outside double quotes: an even number of quotes follows it.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Runs of text that may hold quoted parts: a record up to its line end, a field up to its comma.
+_RECORD = r'((?:[^"\n]++|"[^"]*+"|")++)'
+_FIELD = r',((?:[^",]++|"[^"]*+"|")*+)'
+
+
+def _csv_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1))
 
 
 def _csv_field(col: Column) -> Column:
@@ -231,9 +236,9 @@ def read_summary_cells(spark: SparkSession, root: str) -> DataFrame:
     Files may have different headers; each line is matched to its own
     file's header by position.  Summary files are aggregates, so each is
     read whole by one task (files are spread over tasks) and split into
-    lines and fields on the JVM.  Fields may be quoted; a line break inside
-    a quoted field is not supported.  Fields beyond the header are dropped;
-    missing trailing fields read as null.
+    records and fields on the JVM.  Quoted fields may hold commas, doubled
+    quotes and line breaks; blank lines are skipped.  Fields beyond the header
+    have a null ``column_name``; missing trailing fields read as null.
     """
     files = (
         spark.read.option("recursiveFileLookup", True)
@@ -242,21 +247,22 @@ def read_summary_cells(spark: SparkSession, root: str) -> DataFrame:
         .select(
             # '+' is a literal in a path, not an encoded space.
             F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
-            F.split(F.regexp_replace("value", r"(\r?\n)+$", ""), r"\r?\n").alias("lines"),
+            F.regexp_extract_all("value", F.lit(_RECORD), F.lit(1)).alias("lines"),
         )
     )
+    files = files.withColumn("lines", F.filter(F.transform("lines", lambda r: F.regexp_replace(r, r"\r$", "")), lambda r: r != ""))
     relative = F.regexp_extract("path", "/" + re.escape(_root_part(root)) + "/(.*)$", 1)
     rows = files.select(
         relative.alias("source_path"),
-        F.split(F.element_at("lines", 1), _FIELD_SEPARATOR).alias("header"),
+        _csv_fields(F.get("lines", F.lit(0))).alias("header"),
         F.posexplode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("i", "line"),
     )
     cells = rows.select(
         "source_path",
         (F.col("i") + 1).cast("bigint").alias("line_no"),
-        F.inline(F.arrays_zip(F.col("header").alias("h"), F.split("line", _FIELD_SEPARATOR).alias("f"))),
+        F.inline(F.arrays_zip(F.col("header").alias("h"), _csv_fields(F.col("line")).alias("f"))),
     )
-    return cells.filter(F.col("h").isNotNull()).select(
+    return cells.select(
         "source_path",
         "line_no",
         _csv_field(F.col("h")).alias("column_name"),

@@ -88,6 +88,10 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
+REQUIRED_POSTING_COLUMNS = ["job_id", "state", "date_compiled", "title", "ghostjob", "jobclass"]
+"""Columns without which summaries would be thin or empty rather than fail."""
+
+
 class DataFolder:
     """The tables of one data folder, read lazily with declared schemas."""
 
@@ -104,6 +108,13 @@ class DataFolder:
     def postings(self) -> DataFrame:
         return self.table("postings")
 
+    def require_posting_columns(self) -> None:
+        """Raise an error if the posting files lack a required column."""
+        present = self.spark.read.parquet(self.path("postings")).columns
+        missing = [c for c in REQUIRED_POSTING_COLUMNS if c not in present]
+        if missing:
+            raise ValueError(f"{self.path('postings')} has no column {', '.join(missing)}")
+
     def stem_lookup(self) -> DataFrame:
         return self.table("stem_lookup")
 

@@ -184,6 +184,18 @@ def test_summary_csv_files_read_as_long_cells(spark, scratch):
     ], key=str)
 
 
+def test_summary_cells_with_line_breaks_and_extra_fields(spark, scratch):
+    # Made-up cells that a plain split on lines or commas would break.
+    with open(os.path.join(scratch, "a.csv"), "w", newline="") as f:
+        f.write('name,note\r\n"5"" pipe, x","two\r\nlines"\r\n\r\n,,extra\n')
+    open(os.path.join(scratch, "empty.csv"), "w").close()
+    got = [tuple(r)[1:] for r in read_summary_cells(spark, scratch).orderBy("line_no").collect()]
+    assert got == [
+        (1, "name", '5" pipe, x'), (1, "note", "two\r\nlines"),
+        (2, "name", ""), (2, "note", ""), (2, None, "extra"),
+    ]
+
+
 def test_monthly_output_reads_back_as_cells_of_its_tables(spark, sf_small, scratch):
     from jobsight.operators import panels
     from jobsight.plans import monthly
