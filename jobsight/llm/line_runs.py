@@ -1,23 +1,26 @@
 """Delete runs of lines that repeat an earlier run, over all documents.
 
-Lines become ids, and every line starts a suffix of its document.  Suffixes are
-ranked by their first line, then by prefix doubling: the rank of a longer prefix
-comes from the ranks of its two halves.  Suffixes of equal rank form an interval
-whose longest common prefix has at least ``min_lines`` lines; all but the first
-suffix of an interval are later copies, and neighbouring ones make up a maximal
-repeated run.  Lines that occur once end every run, so only repeated ones are
-ranked.
+A run counts if it holds enough words, on any number of lines: a long line is one
+by itself, while short lines that many texts share stay.  From every line the
+shortest such run is hashed, forwards and backwards, so that the runs of a
+repeated passage cover it up to both ends.  Of equal runs the first stays, and the
+lines of the others go.  Lines without words are not compared; they go if they
+stand between deleted ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from jobsight.llm.tables import stage, unused_name
 
-MIN_LINES = 2
+MIN_WORDS = 20
+"""A run has at least this many words."""
+
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
+"""Letters, digits and non-ASCII characters."""
 
 
 def _repeated(rows: DataFrame, column: str) -> DataFrame:
@@ -26,40 +29,73 @@ def _repeated(rows: DataFrame, column: str) -> DataFrame:
     return rows.join(stage(often, "rank-counts"), column)
 
 
-def repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """(doc_id, runs): maximal line ranges (first, end) that repeat an earlier run.
+def _runs(lines: Column, least: int, ahead: bool) -> Column:
+    """(run, first, end, next) of the shortest run of size ``least`` from every line, or up to it.
+
+    ``next`` is the place of the compared line after the run.
+    """
+
+    def longer(run: Column, line: Column) -> Column:
+        more = F.struct(F.xxhash64(run["run"], line["hash"]).alias("run"), (run["size"] + line["size"]).alias("size"), (run["n"] + 1).alias("n"))
+        return F.when(run["size"] >= least, run).otherwise(more)
+
+    def shortest(_: Column, i: Column) -> Column:
+        low = F.greatest(i + 1 - least, F.lit(0))
+        near = F.slice(lines, i + 1, F.lit(least)) if ahead else F.reverse(F.slice(lines, low + 1, i + 1 - low))
+        none = F.struct(F.lit(0 if ahead else 1).cast("long").alias("run"), F.lit(0).alias("size"), F.lit(0).alias("n"))
+        return F.struct(i.alias("i"), F.aggregate(near, none, longer).alias("found"))
+
+    def placed(x: Column) -> Column:
+        first = x["i"] if ahead else x["i"] + 1 - x["found"]["n"]
+        after = first + x["found"]["n"]
+        end = F.get(lines, after - 1)["place"] + 1
+        following = F.coalesce(F.get(lines, after)["place"], end)
+        return F.struct(x["found"]["run"].alias("run"), F.get(lines, first)["place"].alias("first"), end.alias("end"), following.alias("next"))
+
+    # A single line is the same run both ways.
+    enough = F.filter(F.transform(lines, shortest), lambda x: (x["found"]["size"] >= least) & (x["found"]["n"] > (0 if ahead else 1)))
+    return F.transform(enough, placed)
+
+
+def repeated_runs(documents: DataFrame, min_lines: int | None = None, min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc_id, runs): line ranges (first, end) that repeat earlier runs, touching ones joined.
 
     The earliest copy is the one in the smallest ``doc_id``, and there the first.
     Rows without a ``doc_id`` are not compared.
     """
-    lines = documents.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    ranks = stage(_repeated(lines.select("doc_id", "place", F.xxhash64("line").alias("rank")).distinct(), "rank"), "line-ranks")
-    length = 1
-    while length < min_lines:
-        step = min(length, min_lines - length)
-        second = ranks.select("doc_id", (F.col("place") - step).alias("place"), F.col("rank").alias("second"))
-        longer = ranks.join(second, ["doc_id", "place"])
-        longer = longer.select("doc_id", "place", F.xxhash64("rank", "second").alias("rank"))
-        ranks, length = stage(_repeated(longer, "rank"), "line-ranks"), length + step
-    start = ranks.groupBy("rank").agg(F.min(F.struct("doc_id", "place")).alias("start"))
-    later = ranks.join(stage(start, "rank-starts"), "rank").where(F.struct("doc_id", "place") > F.col("start"))
-    in_order = Window.partitionBy("doc_id").orderBy("place")
-    begins = F.col("place") > F.coalesce(F.lag("place").over(in_order) + min_lines, F.lit(-1))
-    runs = later.select("doc_id", "place", begins.alias("begins")).withColumn("run", F.sum(F.col("begins").cast("int")).over(in_order))
-    runs = runs.groupBy("doc_id", "run").agg(F.min("place").alias("first"), (F.max("place") + min_lines).alias("end"))
-    return runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("runs"))
-
-
-def drop_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+    least = min_words if min_lines is None else min_lines
+
+    def line(text: Column, place: Column) -> Column:
+        words = F.least(F.regexp_count(text, F.lit(WORD)), F.lit(least)) if min_lines is None else F.lit(1)
+        return F.struct(place.alias("place"), F.xxhash64(text).alias("hash"), words.alias("size"))
+
+    lines = F.filter(F.transform(F.split("text", "\n"), line), lambda x: x["size"] > 0)
+    rows = documents.where("doc_id is not null and text is not null").select("doc_id", lines.alias("lines"))
+    runs = rows.select("doc_id", F.inline(F.concat(*[_runs(F.col("lines"), least, ahead) for ahead in (True, False)])))
+    runs = stage(_repeated(stage(runs, "line-runs"), "run"), "repeated-runs")
+    start = runs.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("start"))
+    later = runs.join(stage(start, "run-starts"), "run").where(F.struct("doc_id", "first") > F.col("start"))
+    in_order = Window.partitionBy("doc_id").orderBy("first", "end")
+    reached = F.max("next").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.col("first") > F.coalesce(reached, F.lit(-1))
+    joined = later.select("doc_id", "first", "end", begins.alias("begins"))
+    joined = joined.withColumn("part", F.sum(F.col("begins").cast("int")).over(in_order))
+    joined = joined.groupBy("doc_id", "part").agg(F.min("first").alias("first"), F.max("end").alias("end"))
+    return joined.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("runs"))
+
+
+def drop_repeated_lines(documents: DataFrame, min_lines: int | None = None, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with later copies of repeated line runs deleted from ``text``.
 
+    A run has ``min_words`` words or, if ``min_lines`` is given, that many lines
+    of any kind, blank ones too.
     Adds ``n_lines`` and ``n_deleted``.  A null text has no lines and stays null;
     an empty one is a single empty line; exact repeats of a row are one document.
     Input columns with the added names are replaced.
     """
     rows = documents.drop("n_lines", "n_deleted")
     runs, lines, kept = (unused_name(rows, n) for n in ("runs", "lines", "kept"))
-    found = stage(repeated_runs(rows, min_lines), "line-runs").withColumnRenamed("runs", runs)
+    found = stage(repeated_runs(rows, min_lines, min_words), "deleted-lines").withColumnRenamed("runs", runs)
     rows = rows.join(found, "doc_id", "left").withColumn(lines, F.split("text", "\n"))
     # What lies between one run's end and the next run's start is kept.
     ends = F.concat(F.array(F.lit(0)), F.col(runs)["end"])

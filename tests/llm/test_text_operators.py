@@ -122,6 +122,19 @@ def test_repeated_line_runs_match_a_plain_search(spark, min_lines):
     assert {r.doc_id: (r.text, r.n_lines, r.n_deleted) for r in got} == wanted
 
 
+def test_repeated_lines_count_by_words(spark):
+    long = " ".join(f"w{i}" for i in range(55))
+    five = [f"{c} two three four five" for c in "abcde"]
+    code = "if x:\n}\n}\n\n\nend"
+    texts = [
+        f"one\n{long}\ntwo", f"three\n{long}\nfour", long, code, f"new\n{code}",
+        "\n".join(["p", *five, "q"]), "\n".join(["r", *five[:2], "", *five[2:], "s"]), "\n".join(five[:3]),
+    ]
+    got = {r.doc_id: (r.text, r.n_deleted) for r in line_runs.drop_repeated_lines(rows_of(spark, texts)).collect()}
+    changed = {2: ("three\nfour", 1), 3: ("", 1), 7: ("r\ns", 6)}
+    assert got == {i: changed.get(i, (text, 0)) for i, text in enumerate(texts, 1)}
+
+
 def test_license_statements(spark):
     notice = next(n for n in license_scan.NOTICES if n.startswith("permission"))
     changed = notice.replace("free of charge", "free of any charge").title()
