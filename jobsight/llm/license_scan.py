@@ -4,7 +4,9 @@ Every run of three words of a document is joined, by hash, to the places where
 it stands in known phrases and notices.  Matches of one statement share the
 difference between both places, their diagonal.  A phrase is found where all its
 runs meet on one diagonal; a longer notice also where inserted or dropped words
-spread them over neighbouring diagonals, if enough of it is there.
+spread them over neighbouring diagonals, if enough of it is there.  The words
+found are then compared with the notice: those that tell its licence from similar
+ones, such as the version number, must be among them.
 """
 
 from __future__ import annotations
@@ -22,12 +24,16 @@ PHRASES = {
 }
 """Phrases that must stand word for word, and their labels."""
 
+_GNU = {"gnu general": "gpl", "gnu lesser general": "lgpl", "gnu affero general": "agpl"}
+_VERSION_3 = ("version 3", "v3", "{} version 3", "{} v3", "as published by the free software foundation either version 3", "as published by the free software foundation version 3")
+
 NOTICES = {
-    "gnu general public license version 3": "gpl-3",
-    "gnu lesser general public license version 3": "lgpl-3",
-    "gnu affero general public license version 3": "agpl-3",
+    **{f"{name} public license {version.format(short)}": f"{short}-3" for name, short in _GNU.items() for version in _VERSION_3},
     "mozilla public license version 2 0": "mpl-2",
+    "mozilla public license v 2 0": "mpl-2",
+    "mozilla public license v2 0": "mpl-2",
     "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
+    "this work is licensed under a creative commons attribution non commercial 4 0 international license": "cc-by-nc",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and "
     "associated documentation files": "mit",
     "you may not use this file except in compliance with the license": "apache-2",
@@ -36,6 +42,15 @@ NOTICES = {
 }
 """Notices that may be worded a little differently, at most 60 words each."""
 
+TELLING = {
+    "gpl-3": {"gnu", "3", "v3"},
+    "lgpl-3": {"lesser", "3", "v3"},
+    "agpl-3": {"affero", "3", "v3"},
+    "mpl-2": {"mozilla", "2", "v2"},
+    "cc-by-nc": {"noncommercial", "commercial"},
+}
+"""Words of a label's notices that no other licence has there: a match must hold those of its notice."""
+
 MIN_SCORE = 0.75
 """Part of a notice's runs that must be present."""
 
@@ -60,6 +75,20 @@ def _runs(words: Column) -> Column:
     return F.when(F.size(words) >= RUN_WORDS, hashed).otherwise(F.array().cast("array<bigint>"))
 
 
+def _telling_places(statement: str, label: str) -> list[int]:
+    """For each telling word of a notice, the places of the runs that hold it, as bits."""
+    words = statement.split()
+    last = len(words) - RUN_WORDS
+    telling = [i for i, word in enumerate(words) if word in TELLING.get(label, ())]
+    return [sum(1 << k for k in range(max(0, i + 1 - RUN_WORDS), min(i, last) + 1)) for i in telling]
+
+
+def _has_telling_words(statement: Column, places: Column) -> Column:
+    needed = {text: _telling_places(text, label) for text, label in NOTICES.items()}
+    lacking = [(statement == text) & (places.bitwiseAND(F.lit(bits).cast("long")) == 0) for text, all_bits in needed.items() for bits in all_bits]
+    return ~F.array_contains(F.array(*lacking), True)
+
+
 def statement_runs(documents: DataFrame) -> DataFrame:
     """(run, statement, place, size, exact, label, template): a few hundred rows, whatever the input."""
     known = [(text, label, True) for text, label in PHRASES.items()] + [(text, label, False) for text, label in NOTICES.items()]
@@ -95,7 +124,9 @@ def find_statements(documents: DataFrame) -> DataFrame:
     lines = lines.withColumn("far", F.coalesce(far, F.lit(True)).cast("int")).withColumn("group", F.sum("far").over(by_statement))
     merged = lines.groupBy(*statement, "group").agg(F.bit_or("places").alias("places"), F.min("diagonal").alias("first_word"))
     score = (F.bit_count("places") / F.col("size")).alias("score")
-    return merged.select("doc_id", "label", "exact", "first_word", score).where(F.when(F.col("exact"), F.col("score") == 1).otherwise(F.col("score") >= MIN_SCORE))
+    verified = (F.col("score") >= MIN_SCORE) & _has_telling_words(F.col("statement"), F.col("places"))
+    scored = merged.select("*", score).where(F.when(F.col("exact"), F.col("score") == 1).otherwise(verified))
+    return scored.select("doc_id", "label", "exact", "first_word", "score")
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:

@@ -135,6 +135,28 @@ def test_repeated_lines_count_by_words(spark):
     assert got == {i: changed.get(i, (text, 0)) for i, text in enumerate(texts, 1)}
 
 
+def test_license_notices_need_their_telling_words(spark):
+    header = "under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or any later version"
+    cases = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License": "cc-by-nc",
+        "GNU General Public License, version 2": "",
+        "GNU General Public License, version 3": "gpl-3",
+        "GNU General Public License v3.0": "gpl-3",
+        "GNU Lesser General Public License, version 2.1": "",
+        "GNU Lesser General Public License, version 3": "lgpl-3",
+        header.format("", 3): "gpl-3",
+        header.format("", 2): "",
+        header.format("Lesser ", 3): "lgpl-3",
+        header.format("Affero ", 3): "agpl-3",
+        "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+        "Mozilla Public License, v. 1.1": "",
+    }
+    got = license_scan.scan_licenses(rows_of(spark, cases)).collect()
+    assert {r.doc_id: r.labels for r in got} == dict(enumerate(cases.values(), 1))
+
+
 def test_license_statements(spark):
     notice = next(n for n in license_scan.NOTICES if n.startswith("permission"))
     changed = notice.replace("free of charge", "free of any charge").title()
