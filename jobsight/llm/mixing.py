@@ -21,7 +21,7 @@ from jobsight.llm.words import SPACE_SEPARATED, count_words, text_slices
 ROWS_PER_RUN = 20_000
 """Documents per group when words are summed along a source's stream."""
 
-_ADDED = ("size", "source_size", "target", "taken", "copies", "position", "place", "run", "before", "start", "end", "stream")
+_ADDED = ("size", "source_size", "target", "taken", "copies", "position", "positions", "place", "run", "before", "start", "end", "stream")
 
 
 @F.arrow_udf(LongType())
@@ -69,7 +69,9 @@ def mix_sources(
       until the target is met, so only its last document counts in part.
     - ``copies``: how often to write the whole document; the last document of a
       stream is written if its middle lies before the target
-    - ``position``: when its first copy is due, 0 (start) to 1 (end)
+    - ``positions``: when each copy is due, 0 (start) to 1 (end): a repeated
+      stream is read again from its beginning once all of it was taken
+    - ``position``: when the first copy is due, or would be
 
     Input columns with the names of added ones are replaced, and those named
     ``place``, ``run``, ``before``, ``start``, ``end`` or ``stream`` are left out.
@@ -109,14 +111,20 @@ def mix_sources(
     full = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.col("target") - full * F.col("source_size")
     extra = F.greatest(F.lit(0), F.least(F.col("size"), F.round(rest).cast("long") - before))
-    due = F.try_divide(before + F.col("size") / 2, F.col("target"))
+
+    def due(copy: Column) -> Column:
+        words = copy * F.col("source_size") + before + F.col("size") / 2
+        return moment(F.try_divide(words, F.col("target")), F.col("start"), F.col("end"))
+
+    copies = (full + F.when(before + F.col("size") / 2 < rest, 1).otherwise(0)).cast("int")
     return placed.select(
         *[f"d.{c}" for c in rows.columns if c not in ("place", "run")],
         "source_size",
         "target",
         (full * F.col("size") + extra).cast("long").alias("taken"),
-        (full + F.when(before + F.col("size") / 2 < rest, 1).otherwise(0)).cast("int").alias("copies"),
-        moment(due, F.col("start"), F.col("end")).alias("position"),
+        copies.alias("copies"),
+        due(F.lit(0)).alias("position"),
+        F.transform(F.array_repeat(F.lit(0), copies), lambda _, copy: due(copy)).alias("positions"),
     )
 
 
@@ -157,5 +165,5 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     row = unused_name(documents, "document")
     packed = documents.select(F.struct(*documents.columns).alias(row), "doc_id", "source", "text")
     mixed = mix_sources(packed, stage(cyclic_schedules(documents), "mix-schedules"))
-    copies = mixed.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-    return in_training_order(copies.select(row, "doc_id", "position")).select(f"{row}.*")
+    copies = mixed.select(row, "doc_id", F.explode("positions").alias("position"))
+    return in_training_order(copies).select(f"{row}.*")

@@ -68,7 +68,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
     mixed = mixing.mix_sources(documents, stage(mixing.cyclic_schedules(documents), "mix-schedules"))
-    mixed = mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "position")
+    mixed = mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "position", "positions")
     return mixing.in_training_order(mixed)
 
 

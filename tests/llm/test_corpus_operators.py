@@ -65,6 +65,19 @@ def test_mix_meets_targets(documents):
         assert abs(taken[source] - target[source]) <= 1
 
 
+def test_every_copy_has_its_own_place_in_training(spark):
+    texts = [(i, "five words in every text", "abc"[i % 3]) for i in range(600)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    order = [r.source for r in mixing.mix_documents(documents).collect()]
+    # Sources weigh 3, 1 and 2: the first fades from 4.5 to 1.5, the second grows from 0.5 to 1.5.
+    last, all_ = order[-len(order) // 5 :], len(order)
+    assert order.count("a") == 400 and abs(order.count("a") / all_ - 4 / 9) < 0.01
+    assert 0.2 < last.count("a") / len(last) < 0.45 and last.count("c") / len(last) > 0.3
+    for row in mixing.mix_sources(documents, mixing.cyclic_schedules(documents)).collect():
+        assert len(row.positions) == row.copies and row.positions == sorted(set(row.positions))
+        assert not row.copies or row.positions[0] == row.position
+
+
 def test_columns_with_any_name_pass_through(spark):
     # Invented rows whose extra columns are named like the operators' working columns.
     names = ["size", "run", "before", "unit", "start", "end", "place", "stream", "copies", "position", "document"]
