@@ -1,9 +1,10 @@
 """Remove passages that repeat across documents, by runs of consecutive sentences.
 
-From every sentence the shortest run of several sentences with enough words is
-hashed, forwards and backwards, so that runs cover a repeated passage up to its
-ends.  Runs are counted over all documents; the first occurrence of a repeated
-run stays, and the sentences of every other one go.
+Long sentences, and texts without sentence marks, are cut into pieces at words
+chosen by their hash, so that equal passages are cut alike.  From every piece the
+shortest run with enough words is hashed, forwards and backwards, so that runs
+cover a repeated passage up to its ends.  Runs are counted over all documents; the
+first occurrence of a repeated run stays, and the pieces of every other one go.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from pyspark.sql.types import LongType, StringType, StructField
 from jobsight.llm.tables import add_text_columns, stage, unused_name
 from jobsight.llm.words import ALPHANUMERIC, Words, find_words, range_hashes, text_slices
 
-RUN_SENTENCES = 2
 RUN_WORDS = 20
-"""A run has at least this many sentences and words."""
+"""A run has at least this many words; a longer sentence is cut into pieces."""
+
+CUT_REACH = 2
+"""A long sentence is cut at words whose hash is the least among this many on both sides."""
 
 
 def sentence_starts(words: Words) -> np.ndarray:
@@ -33,15 +36,32 @@ def sentence_starts(words: Words) -> np.ndarray:
     return np.flatnonzero(first[:-1])
 
 
-def sentence_runs(words: Words) -> tuple[np.ndarray, ...]:
-    """(text, first sentence, end sentence, hash) of every run, sentences counted per text."""
+def piece_starts(words: Words) -> np.ndarray:
+    """First word of each piece: of every sentence, and of the parts of a long one.
+
+    Only words of the same sentence decide on a cut.
+    """
     starts = sentence_starts(words)
+    lengths = np.diff(np.append(starts, len(words.starts)))
+    sentence = np.repeat(np.arange(len(starts)), lengths)
+    count = max(0, len(sentence) - 2 * CUT_REACH)
+    middle = words.hashes[CUT_REACH : CUT_REACH + count]
+    cut = (sentence[:count] == sentence[2 * CUT_REACH :]) & (lengths[sentence[:count]] > RUN_WORDS)
+    for step in range(CUT_REACH):
+        cut &= middle < words.hashes[step : step + count]
+        cut &= middle <= words.hashes[step + CUT_REACH + 1 : step + CUT_REACH + 1 + count]
+    return np.union1d(starts, np.flatnonzero(cut) + CUT_REACH)
+
+
+def passage_runs(words: Words) -> tuple[np.ndarray, ...]:
+    """(text, first piece, end piece, hash) of every run, pieces counted per text."""
+    starts = piece_starts(words)
     edges = np.append(starts, len(words.starts))
     bounds = np.searchsorted(starts, words.bounds)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     every = np.arange(len(starts))
-    forward = np.maximum(every + RUN_SENTENCES, np.searchsorted(edges, starts + RUN_WORDS))
-    backward = np.minimum(every + 1 - RUN_SENTENCES, np.searchsorted(edges, edges[1:] - RUN_WORDS, side="right") - 1)
+    forward = np.searchsorted(edges, starts + RUN_WORDS)
+    backward = np.searchsorted(edges, edges[1:] - RUN_WORDS, side="right") - 1
     inside = forward <= bounds[text + 1]
     runs = [(text[inside], every[inside], forward[inside])]
     inside = backward >= bounds[text]
@@ -53,8 +73,8 @@ def sentence_runs(words: Words) -> tuple[np.ndarray, ...]:
     return text, first - bounds[text], end - bounds[text], np.concatenate(hashed)
 
 
-def repeated_sentences(documents: DataFrame) -> DataFrame:
-    """(doc_id, spans): ranges of sentences that repeat an earlier passage.
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """(doc_id, spans): ranges of pieces that repeat an earlier passage.
 
     The first occurrence is the one in the smallest ``doc_id``, and there the
     first.  Rows without a ``doc_id`` are not compared.
@@ -65,7 +85,7 @@ def repeated_sentences(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for low, high in text_slices(batch.column(1)):
                 part = batch.slice(low, high - low)
-                text, first, end, hashed = sentence_runs(find_words(part.column(1), ALPHANUMERIC))
+                text, first, end, hashed = passage_runs(find_words(part.column(1), ALPHANUMERIC))
                 columns = [pa.array(hashed.view(np.int64)), part.column(0).take(pa.array(text))]
                 columns += [pa.array(side.astype(np.int32)) for side in (first, end)]
                 yield pa.RecordBatch.from_arrays(columns, names=["run", "doc_id", "first", "end"])
@@ -83,13 +103,13 @@ def repeated_sentences(documents: DataFrame) -> DataFrame:
 def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated passages cut from ``text``.
 
-    Adds ``n_sentences`` and ``n_removed``; a text without repeats, a null and an
+    Adds ``n_sentences`` and ``n_removed``, the sentences that lost words; a text without repeats, a null and an
     empty one stay as they are, and so do exact repeats of a row.  Input columns
     with the added names are replaced.
     """
     rows = documents.drop("n_sentences", "n_removed")
     spans = unused_name(rows, "spans")
-    found = stage(repeated_sentences(rows), "repeated-sentences").withColumnRenamed("spans", spans)
+    found = stage(repeated_passages(rows), "repeated-passages").withColumnRenamed("spans", spans)
     rows = rows.join(found, "doc_id", "left")
     # The spans travel in front of the text, so that one column holds both.
     marks = F.concat_ws(",", F.transform(F.coalesce(spans, F.array()), lambda s: F.concat_ws("-", s["first"], s["end"])))
@@ -105,18 +125,20 @@ def _cut(marked: pa.Array) -> list[pa.Array]:
     pairs = [m.split("\x00", 1) if m is not None else ("", None) for m in marked.to_pylist()]
     texts = [text for _, text in pairs]
     words = find_words(pa.array(texts, pa.string()), ALPHANUMERIC)
-    starts = sentence_starts(words)
-    bounds = np.searchsorted(starts, words.bounds)
-    sizes, removed, base = np.diff(bounds), np.zeros(len(texts), np.int64), 0
+    sentences, starts = sentence_starts(words), piece_starts(words)
+    sentence = np.searchsorted(sentences, starts, side="right")
+    sizes = np.diff(np.searchsorted(sentences, words.bounds))
+    bounds, removed, base = np.searchsorted(starts, words.bounds), np.zeros(len(texts), np.int64), 0
     for row, (marks, text) in enumerate(pairs):
         data = (text or "").encode()
         if marks:
-            gone = np.zeros(sizes[row], bool)
+            pieces = slice(bounds[row], bounds[row + 1])
+            gone = np.zeros(pieces.stop - pieces.start, bool)
             for span in marks.split(","):
                 first, end = map(int, span.split("-"))
                 gone[first:end] = True
-            edges = np.append(words.starts[starts[bounds[row] : bounds[row + 1]]] - base, len(data))
+            edges = np.append(words.starts[starts[pieces]] - base, len(data))
             kept = [data[: edges[0]], *[data[edges[i] : edges[i + 1]] for i in np.flatnonzero(~gone)]]
-            texts[row], removed[row] = b"".join(kept).decode(), gone.sum()
+            texts[row], removed[row] = b"".join(kept).decode(), len(np.unique(sentence[pieces][gone]))
         base += len(data)
     return [pa.array(texts, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())]

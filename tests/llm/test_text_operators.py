@@ -105,6 +105,22 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert sentence_spans.drop_repeated_passages(rows_of(spark, texts).limit(0)).count() == 0
 
 
+def test_long_sentences_and_unpunctuated_passages_go(spark):
+    sentence = " ".join(f"long{i}" for i in range(60))
+    short = " ".join(f"s{i}" for i in range(12))
+    texts = [
+        f"Alpha start. {sentence}. {short}. Own end.", f"Beta first! {sentence}. {short}. Last words.",
+        f"{LONG[:900]} {sentence} tail", f"{PASSAGE} {LONG[:900]}", LONG[:900],
+    ]
+    got = {r.doc_id: r for r in sentence_spans.drop_repeated_passages(rows_of(spark, texts)).collect()}
+    assert got[1].text == texts[0]
+    assert got[2].text == "Beta first! Last words." and got[2].n_removed == 2
+    # Within a text without marks, up to a few words at the ends of the passage may stay.
+    assert len(set(got[3].text.split()) & set(sentence.split())) < 20 and got[3].text.endswith("tail")
+    assert PASSAGE in got[4].text and len(got[4].text) < len(PASSAGE) + 200
+    assert len(got[5].text) < 200
+
+
 @pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_repeated_line_runs_match_a_plain_search(spark, min_lines):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\ny\nb\nc", None, "", "b\nc", "c\nd\na\nb\nc\nd\n", "a\na\na\na", "\n".join("pq" * 300)]
