@@ -39,6 +39,11 @@ def whole_days_between(start: Column, end: Column) -> Column:
     return F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("bigint")
 
 
+def utc_day(col: Column) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / F.lit(86_400)).cast("int"))
+
+
 def period_of_file(col: Column) -> Column:
     """First day of the month named by the first YYYY-MM in a file name."""
     ym = F.regexp_extract(col, r"(\d{4}-\d{2})", 1)

@@ -81,8 +81,8 @@ def with_open_seen_dates(df: DataFrame) -> DataFrame:
         }
     ).withColumns(
         {
-            "ymd_open": F.to_date(F.coalesce(F.col("acquired_ts"), F.col("compiled_ts"))),
-            "ymd_seen": F.to_date(F.col("compiled_ts")),
+            "ymd_open": dates.utc_day(F.coalesce("acquired_ts", "compiled_ts")),
+            "ymd_seen": dates.utc_day(F.col("compiled_ts")),
         }
     )
 

@@ -99,7 +99,7 @@ def explode_geo(df: DataFrame, levels: Sequence[str] = GEO_LEVELS) -> DataFrame:
     )
 
 
-def _every_category(
+def every_category(
     cells: DataFrame,
     keys: Sequence[str],
     category: str,
@@ -125,15 +125,14 @@ def _every_category(
     return by_key.select(*keys, F.inline(F.transform(listed, row)))
 
 
-def zero_filled_wide(
-    df: DataFrame, keys: Sequence[str], category: str, categories: Sequence[str]
-) -> DataFrame:
-    """Counts per key group with one zero-filled column per category (the
-    report form).  Only key groups with a row of a listed category appear."""
-    rows = df.filter(F.col(category).isin(list(categories)))
-    wide = rows.groupBy(*keys).pivot(category, list(categories)).count()
-    counts = [F.coalesce(F.col(f"`{value}`"), F.lit(0)).alias(value) for value in categories]
-    return wide.select(*keys, *counts)
+def category_columns(table: DataFrame, keys: Sequence[str], category: str, categories: Sequence[str]) -> DataFrame:
+    """A zero-filled table (``zero_filled_counts``) with one column per category (the report form).
+
+    Columns are filled by position, so any text may name one.
+    """
+    place = F.array_position(F.array(*[F.lit(value) for value in categories]).cast("array<string>"), F.col(category))
+    counts = table.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(place.alias("place"), "postings"))).alias("_counts"))
+    return counts.select(*keys, *[F.col("_counts")[i]["postings"].alias(value) for i, value in enumerate(categories)])
 
 
 def zero_filled_counts(
@@ -149,7 +148,7 @@ def zero_filled_counts(
     """
     rows = df.filter(F.col(category).isin(list(categories)))
     cells = rows.groupBy(*keys, category).agg(F.count(F.lit(1)).alias("rows"))
-    return _every_category(cells, keys, category, categories, {out: "rows"}, F.lit(0).cast("bigint"))
+    return every_category(cells, keys, category, categories, {out: "rows"}, F.lit(0).cast("bigint"))
 
 
 def zero_filled_age_stats(
@@ -162,7 +161,7 @@ def zero_filled_age_stats(
     """Exact median and mean of ``age`` per key group and category, 0 when empty."""
     rows = df.filter(F.col(category).isin(list(categories)) & F.col(age).isNotNull())
     cells = age_stats(rows, [*keys, category], age)
-    return _every_category(cells, keys, category, categories, _AGE_FIELDS, F.lit(0.0))
+    return every_category(cells, keys, category, categories, _AGE_FIELDS, F.lit(0.0))
 
 
 _AGE_FIELDS = {"median_post_age": "median", "mean_post_age": "mean"}
@@ -189,7 +188,7 @@ def counts_from_cells(
     cells: DataFrame, keys: Sequence[str], category: str, categories: Sequence[str], out: str = "postings"
 ) -> DataFrame:
     """``zero_filled_counts`` read from ``category_cells``."""
-    return _every_category(cells, keys, category, categories, {out: "rows"}, F.lit(0).cast("bigint"))
+    return every_category(cells, keys, category, categories, {out: "rows"}, F.lit(0).cast("bigint"))
 
 
 def age_stats_from_cells(
@@ -197,7 +196,7 @@ def age_stats_from_cells(
 ) -> DataFrame:
     """``zero_filled_age_stats`` read from ``category_cells``."""
     aged = cells.filter(F.col("aged_rows") > 0)
-    return _every_category(aged, keys, category, categories, _AGE_FIELDS, F.lit(0.0))
+    return every_category(aged, keys, category, categories, _AGE_FIELDS, F.lit(0.0))
 
 
 def geo_postings(cohort: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
@@ -213,13 +212,6 @@ def geo_category_counts(
     return zero_filled_counts(explode_levels(rows), [*by, *PLACE_COLUMNS], category, categories)
 
 
-def geo_category_wide(
-    rows: DataFrame, category: str, categories: Sequence[str], by: Sequence[str] = ("period",)
-) -> DataFrame:
-    """Report form of ``geo_category_counts``: a column per category."""
-    return zero_filled_wide(explode_levels(rows), [*by, *PLACE_COLUMNS], category, categories)
-
-
 def geo_category_age_stats(
     rows: DataFrame, category: str, categories: Sequence[str], by: Sequence[str] = ("period",)
 ) -> DataFrame:
@@ -227,8 +219,3 @@ def geo_category_age_stats(
     return zero_filled_age_stats(
         explode_levels(rows), [*by, *PLACE_COLUMNS], category, categories
     )
-
-
-def report_column_names(categories: Sequence[str], stat: str) -> dict[str, str]:
-    """Report names of age pivot columns: '<stat>_<category>_Post Age'."""
-    return {c: f"{stat}_{c}_Post Age" for c in categories}

@@ -82,6 +82,11 @@ def join_job_zones(postings: DataFrame, zones: DataFrame, how: str = "left") ->
     return postings.join(dim, "onet_norm", how)
 
 
+def labels_by_code(lookup: DataFrame, code: str, label: str) -> DataFrame:
+    """(code, labels): all labels that the lookup gives a code, repeats included."""
+    return _matchable(lookup, code).groupBy(code).agg(F.collect_list(label).alias("labels"))
+
+
 def join_state_fips(postings: DataFrame, fips: DataFrame) -> DataFrame:
     """Add ``fips_code`` by exact state abbreviation; null when unmatched."""
     dim = fips.select(F.col("state_abbr").alias("state"), F.col("fips_code"))

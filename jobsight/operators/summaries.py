@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsight.functions.dates import utc_day
 from jobsight.operators.geography import age_stats, zero_filled_counts
 
 BY = ("period",)
@@ -103,7 +104,7 @@ def approx_pay_by_occupation(
 def posting_age_trends(aged: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Mean, exact median and count of ``post_age`` per month of acquisition."""
     rows = aged.filter(F.col("post_age").isNotNull() & F.col("acquired_ts").isNotNull())
-    rows = rows.withColumn("month", F.trunc(F.to_date("acquired_ts"), "month"))
+    rows = rows.withColumn("month", F.trunc(utc_day(F.col("acquired_ts")), "month"))
     return age_stats(rows, [*by, "month"]).select(
         *by,
         "month",

@@ -2,12 +2,11 @@
 22 summary tables for every period in one run, write them partitioned by
 period, record completion, and rerun only unfinished periods.
 
-Plan shape at scale: one scan of the posting columns the summaries need,
-a broadcast semi-join against the STEM codes, then one narrow table written
-once to the shared work folder.  That write cuts the lineage: the 22
-summaries read the small narrow table (never ``description`` or other wide
-text), and a lost executor costs a re-read of it rather than a rescan of
-the raw postings.
+Plan shape at scale: one scan of the posting columns the summaries need counts
+all of their cells (``operators.monthly_cells``).  The cells are written once to
+the shared work folder, which cuts the lineage: the 22 summaries read only their
+own part of them, and a lost executor costs a re-read rather than a rescan of the
+raw postings.
 """
 
 from __future__ import annotations
@@ -16,41 +15,24 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.functions.dates import period_of_file
-from jobsight.operators import cleaning, geography, hard_to_fill, lookups, summaries
+from jobsight.operators import cleaning, geography, lookups, monthly_cells, summaries
 from jobsight.session import new_run_dir
 from jobsight.sources.sinks import (
     empty_outdated,
     manifest,
     partition_files,
     write_partitioned,
-    write_tables_sharing,
+    write_tables,
 )
 from jobsight.sources.tables import DataFolder, as_folder
 
 log = logging.getLogger(__name__)
 
-# Columns of the narrow table the summaries share.
-NARROW_COLUMNS = [
-    "period",
-    "job_id",
-    "state",
-    "city",
-    "zip",
-    "onet_norm",
-    "soc_code",
-    "post_age",
-    "acquired_ts",
-    "application_company",
-    "requirements_min_education",
-    "requirements_experience",
-    "requirements_license",
-]
-
 COMPLETION_TABLE = "_completed_periods"
 
 
@@ -68,76 +50,62 @@ def postings_of(data: DataFolder, periods: Sequence[str] | None) -> DataFrame:
     return data.postings().filter(F.col("source_file").isin(names))
 
 
-def narrow_stem_postings(
-    data: DataFolder, stem_only: bool = True, periods: Sequence[str] | None = None
-) -> DataFrame:
-    """The columns the summaries need, over the STEM cohort by default."""
-    postings = postings_of(data, periods).transform(cleaning.with_period).transform(
-        cleaning.with_occupation_codes
-    )
-    if stem_only:
-        postings = lookups.stem_cohort(postings, data.stem_lookup())
-    return (
-        postings.transform(cleaning.with_place)
+def count_month_cells(postings: DataFrame, data: DataFolder, stem_only: bool = True) -> DataFrame:
+    """The cells of raw postings, over the STEM cohort by default."""
+    rows = (
+        postings.transform(cleaning.with_period)
+        .transform(cleaning.with_occupation_codes)
+        .transform(cleaning.with_place)
         .transform(cleaning.with_post_age)
         .transform(cleaning.with_open_seen_dates)
-        .select(*NARROW_COLUMNS)
     )
+    return monthly_cells.count_cells(rows, data.stem_lookup(), data.job_zone_lookup(), stem_only)
 
 
-def summary_tables(
-    narrow: DataFrame, data: DataFolder, shared: list[DataFrame] | None = None
-) -> dict[str, DataFrame]:
-    """The 22 monthly tables, by their file names, all keyed by ``period``.
+def stage_cells(spark: SparkSession, cells: DataFrame) -> DataFrame:
+    """Write cells once, a folder for each part, and read them back (lineage cut)."""
+    path = new_run_dir(spark, "monthly-cells")
+    cells.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+    # With the schema given, a run without any rows reads back as an empty table.
+    return spark.read.schema(monthly_cells.CELL_SCHEMA).parquet(path)
 
-    Several tables are slices of one aggregation (the three place levels of
-    a count, the three credential kinds, the three top-n dimensions).  When
-    ``shared`` is a list, those aggregations are persisted and appended to
-    it, so each is computed from the narrow table once rather than once per
-    slice; the caller materialises and unpersists them.
-    """
-    groups = lookups.stem_groups(data.stem_lookup())
-    zones = lookups.job_zones(data.job_zone_lookup())
-    grouped = lookups.join_stem_groups(narrow, data.stem_lookup(), how="inner", stem_only=True)
-    zoned = lookups.join_job_zones(narrow, data.job_zone_lookup(), how="inner")
-
-    def once(frame: DataFrame) -> DataFrame:
-        if shared is None:
-            return frame
-        frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-        shared.append(frame)
-        return frame
-
-    seen = once(geography.geo_postings(narrow))
-    stem_wide = once(geography.geo_category_wide(grouped, "stem_group", groups))
-    zone_wide = once(geography.geo_category_wide(zoned, "job_zone", zones))
 
+def month_tables(cells: DataFrame, data: DataFolder) -> dict[str, DataFrame]:
+    """The ten tables of added-up cells, with the categories of the lookups of ``data``."""
+    groups, zones = lookups.stem_groups(data.stem_lookup()), lookups.job_zones(data.job_zone_lookup())
+    return monthly_cells.tables_of_cells(cells, groups, zones)
+
+
+def summary_tables(cells: DataFrame, data: DataFolder) -> dict[str, DataFrame]:
+    """The 22 monthly tables, by their file names, all keyed by ``period``."""
+    groups, zones = lookups.stem_groups(data.stem_lookup()), lookups.job_zones(data.job_zone_lookup())
+    found = monthly_cells.tables_of_cells(cells, groups, zones)
     tables: dict[str, DataFrame] = {}
-    level_cols = {"state": ["state"], "city": ["state", "city"], "zip": ["state", "zip"]}
-    for level, cols in level_cols.items():
+    for level, columns in {"state": ["state"], "city": ["state", "city"], "zip": ["state", "zip"]}.items():
+        place = ["period", *columns]
         at = F.col("geo_level") == F.lit(level)
-        tables[f"by_{level}_postings_seen"] = seen.filter(at).select("period", *cols, "postings_seen")
-        tables[f"by_{level}_STEM_groups"] = stem_wide.filter(at).select("period", *cols, *groups)
-        tables[f"by_{level}_job_zones"] = zone_wide.filter(at).select("period", *cols, *zones)
-    tables["occupation_by_onet"] = summaries.occupation_counts(narrow)
-    tables["occupation_job_zone_stats"] = geography.zero_filled_wide(
-        zoned, ["period", "onet_norm"], "job_zone", zones
+        tables[f"by_{level}_postings_seen"] = found["geo_postings"].filter(at).select(*place, "postings_seen")
+        for name, source, category, values in (
+            ("STEM_groups", "geo_stem_pivot", "stem_group", groups),
+            ("job_zones", "geo_job_zone_pivot", "job_zone", zones),
+        ):
+            rows = found[source].filter(at)
+            tables[f"by_{level}_{name}"] = geography.category_columns(rows, place, category, values)
+        tables[f"hard_to_fill_signals_{level}"] = found["hard_to_fill_by_geo"].filter(at).select(
+            "period", F.col("geo").alias(level), "onet_norm", *_HTF
+        )
+    tables["occupation_by_onet"] = found["occupation_counts"]
+    tables["occupation_job_zone_stats"] = geography.category_columns(
+        found["occupation_job_zone_pivot"], ["period", "onet_norm"], "job_zone", zones
     )
-    credentials = once(summaries.credential_counts(narrow))
     for kind, column in summaries.CREDENTIAL_COLUMNS.items():
-        tables[f"credentials_{kind}_counts"] = credentials.filter(
+        tables[f"credentials_{kind}_counts"] = found["credential_counts"].filter(
             F.col("credential") == F.lit(kind)
         ).select("period", F.col("value").alias(column), "postings")
-    tables["hard_to_fill_signals"] = hard_to_fill.hard_to_fill(narrow)
-    htf_geo = once(hard_to_fill.hard_to_fill_by_geo(narrow))
-    for level in geography.GEO_LEVELS:
-        tables[f"hard_to_fill_signals_{level}"] = htf_geo.filter(
-            F.col("geo_level") == F.lit(level)
-        ).select("period", F.col("geo").alias(level), "onet_norm", *_HTF)
-    tables["posting_age_trends"] = summaries.posting_age_trends(narrow)
-    top = once(summaries.top_n(narrow, 10))
+    tables["hard_to_fill_signals"] = found["hard_to_fill"]
+    tables["posting_age_trends"] = found["posting_age_trends"]
     for dim, name in (("state", "states"), ("onet_norm", "onet"), ("application_company", "companies")):
-        tables[f"topn_top_{name}"] = top.filter(F.col("dimension") == F.lit(dim)).select(
+        tables[f"topn_top_{name}"] = found["top_n"].filter(F.col("dimension") == F.lit(dim)).select(
             "period", "rank", F.col("value").alias(dim), "postings"
         )
     return tables
@@ -146,12 +114,25 @@ def summary_tables(
 _HTF = ["hard_to_fill_count", "avg_posting_age", "median_posting_age"]
 
 
-def stage_narrow(spark: SparkSession, narrow: DataFrame, run_dir: str) -> DataFrame:
-    """Write the narrow table once and read it back (lineage cut)."""
-    path = f"{run_dir}/_narrow"
-    narrow.write.mode("overwrite").partitionBy("period").parquet(path)
-    # With the schema given, a run without any rows reads back as an empty table.
-    return spark.read.schema(narrow.schema).parquet(path).select(*narrow.columns)
+def write_summary_tables(
+    spark: SparkSession, cells: DataFrame, data: DataFolder, out_dir: str, periods: Sequence[str] | None = None
+) -> list[str]:
+    """Write the 22 tables of staged cells and record their periods as complete.
+
+    ``periods`` are the ones that the run replaces (default: all); a table without
+    rows for one of them is left empty there.  Completion is recorded only after
+    every table is written.
+    """
+    tables = summary_tables(cells, data)
+    before = partition_files(spark, out_dir)
+    written = write_tables(tables, out_dir)
+    empty_outdated(spark, tables, out_dir, before, periods)
+    # Every period the run covered is done, including one whose postings hold
+    # no STEM rows (it has nothing to write but must not stay pending).
+    covered = cells.filter((F.col("part") == monthly_cells.COVERED) & F.col("period").isNotNull())
+    done = covered.select("period", F.lit(datetime.now(timezone.utc).isoformat()).alias("completed_at"))
+    done.write.mode("append").parquet(f"{out_dir}/{COMPLETION_TABLE}")
+    return written
 
 
 def run_monthly_job(
@@ -162,23 +143,10 @@ def run_monthly_job(
     stem_only: bool = True,
 ) -> list[str]:
     """Build and write the 22 tables for all periods (or only ``periods``,
-    given as 'YYYY-MM-DD' month starts), over STEM postings or all.  A table
-    without rows for a rerun period is left empty there.  Completion is recorded
-    only after every table is written."""
+    given as 'YYYY-MM-DD' month starts), over STEM postings or all."""
     data = as_folder(spark, data_dir)
-    staged = stage_narrow(spark, narrow_stem_postings(data, stem_only, periods), out_dir)
-    shared: list[DataFrame] = []
-    tables = summary_tables(staged, data, shared)
-    before = partition_files(spark, out_dir)
-    written = write_tables_sharing(tables, shared, out_dir)
-    empty_outdated(spark, tables, out_dir, before, periods)
-    # Every period the run covered is done, including one whose postings hold
-    # no STEM rows (it has nothing to write but must not stay pending).
-    covered = _input_periods(data)
-    if periods is not None:
-        covered = covered.filter(F.col("period").isin([F.lit(p).cast("date") for p in periods]))
-    done = covered.withColumn("completed_at", F.lit(datetime.now(timezone.utc).isoformat()))
-    done.write.mode("append").parquet(f"{out_dir}/{COMPLETION_TABLE}")
+    cells = stage_cells(spark, count_month_cells(postings_of(data, periods), data, stem_only))
+    written = write_summary_tables(spark, cells, data, out_dir, periods)
     log.info("monthly job wrote %d tables to %s", len(written), out_dir)
     return written
 
@@ -187,8 +155,8 @@ def completed_periods(spark: SparkSession, out_dir: str) -> DataFrame:
     """Periods whose outputs were all written (empty if none yet)."""
     try:
         return spark.read.parquet(f"{out_dir}/{COMPLETION_TABLE}").select("period").distinct()
-    except Exception as err:  # a first run has no completion table yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+    except AnalysisException as error:  # a first run has no completion table yet
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], "period date")
 

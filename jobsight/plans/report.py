@@ -19,9 +19,11 @@ times for those six tables rather than six.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from jobsight.operators import cleaning, geography, lookups
+from jobsight.operators import cleaning, geography, lookups, summaries
+from jobsight.operators.long_form import KEY_TYPES, long_form
 from jobsight.plans import postings as P
 from jobsight.session import new_run_dir
 from jobsight.sources.sinks import manifest, write_tables_sharing
@@ -132,3 +134,50 @@ def geography_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "geography_report")
     build_geography_report(spark, data_dir, out)
     return manifest(spark, out)
+
+
+TABLE_JOBS = {
+    "postings_seen": "geo_postings",
+    "stem_groups": "geo_stem_pivot",
+    "job_zones": "geo_job_zone_pivot",
+    "educator_categories": "geo_educator_pivot",
+    "stem_age": "geo_stem_age_pivot",
+    "job_zone_age": "geo_job_zone_age_pivot",
+    "educator_age": "geo_educator_age_pivot",
+    "daily_occupation": "daily_occupation_series",
+    "daily_total": "daily_total_series",
+    "pay_by_occupation": "pay_by_occupation",
+    "credentials": "credential_counts",
+    "qa_sample": "qa_sample",
+}
+"""The job that computes each table of the report."""
+
+LONG_KEYS = ["period", "geo_level", "state", "city", "zip", "ymd_open", "onet_norm", "category_type", "category"]
+
+
+def _sample_lines(sample: DataFrame) -> DataFrame:
+    """The review sample in the report's long form: a row per line and column, as text."""
+    order = Window.partitionBy("period").orderBy(*[F.asc_nulls_first(c) for c in summaries.QA_COLUMNS])
+    shown = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("string").alias("text")) for c in summaries.QA_COLUMNS])
+    lines = sample.withColumn("line", F.row_number().over(order)).select("period", "line", F.inline(shown))
+    fixed = {"category_type": F.lit("line"), "category": F.col("line").cast("string"), "period": F.col("period")}
+    return lines.select(
+        F.lit("qa_sample").alias("table"),
+        *[fixed.get(k, F.lit(None)).cast(KEY_TYPES[k]).alias(k) for k in LONG_KEYS],
+        "measure",
+        F.lit(None).cast("double").alias("value"),
+        "text",
+    )
+
+
+def geography_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report and the hourly pay of its postings; all its tables in long form."""
+    out = new_run_dir(spark, "geography_report")
+    build_geography_report(spark, data_dir, out)
+    staged = StagedFolder(spark, data_dir, f"{out}/_cohort", REPORT_COLUMNS)
+    pay = P.hourly_pay_range(spark, staged).filter("pay_min_hr is not null or pay_max_hr is not null")
+    pay.write.parquet(f"{out}/_hourly_pay")
+    tables = {TABLE_JOBS[name]: job(spark, staged) for name, job in REPORT_TABLES.items()}
+    sample = tables.pop("qa_sample")
+    numbers = long_form(tables, LONG_KEYS).withColumn("text", F.lit(None).cast("string"))
+    return numbers.unionByName(_sample_lines(sample))

@@ -64,3 +64,20 @@ def test_stream_processes_new_files_once_and_matches_a_batch_run(spark, sf_small
     batch_out = os.path.join(scratch, "batch_out")
     monthly.run_monthly_job(spark, StagedFolder(spark, sf_small, inbox), batch_out)
     assert _tables(spark, out) == _tables(spark, batch_out)
+
+
+def test_months_in_any_split_with_restarts_equal_the_direct_jobs(spark, sf_small, scratch):
+    from jobsight.plans import postings
+    from jobsight.streaming.monthly_stream import arrived_tables
+
+    # Every file holds rows of every month; the stream stops after each delivery.
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    rows = spark.read.parquet(f"{sf_small}/postings.parquet").repartition(3, "job_id")
+    for part in range(3):
+        rows.filter(f"pmod(hash(job_id), 3) = {part}").write.mode("append").parquet(inbox)
+        start_monthly_stream(spark, inbox, sf_small, out, max_files_per_trigger=2).awaitTermination(600)
+    for name, table in arrived_tables(spark, sf_small, out).items():
+        job = postings.hard_to_fill_table if name == "hard_to_fill" else getattr(postings, name)
+        want = job(spark, sf_small)
+        assert table.columns == want.columns
+        assert table.exceptAll(want).isEmpty() and want.exceptAll(table).isEmpty(), name
