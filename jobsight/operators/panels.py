@@ -139,23 +139,31 @@ def monthly_panel(stacked: DataFrame, measures: DataFrame) -> DataFrame:
 
     Keys are the file's state, city and zip cells (null when absent or '').
     ``row_count`` counts summary rows of the key group, not postings.
-    Null keys are kept as their own groups.
+    Null keys are kept as their own groups, and a group without a number for a
+    measure has a null mean.
     """
     keys = ["source", "period", *PLACE_KEYS]
     rows = (
         summary_rows(stacked.filter(F.col("source").startswith("by_")), PLACE_KEYS)
         .withColumns({k: _key_text(F.col(k)) for k in PLACE_KEYS})
     )
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
-    means = (
-        rows.select(*keys, F.inline("cells"))
-        .join(measures, ["source", "column"])
-        .groupBy(*keys, F.col("column").alias("measure"))
-        .agg(F.avg(decimal_value(F.col("cell"))).alias("mean_value"))
-    )
-    on = [means[k].eqNullSafe(counts[k]) for k in keys]
-    return means.join(counts, on).select(
-        *[means[k] for k in keys], "measure", "mean_value", "row_count"
+    listed = measures.groupBy("source").agg(F.collect_list("column").alias("measures"))
+
+    def numbers(measure: Column) -> Column:
+        cells = F.filter("cells", lambda c: c["column"] == measure)
+        found = F.filter(F.transform(cells, lambda c: decimal_value(c["cell"])), lambda x: x.isNotNull())
+        return F.struct(measure.alias("measure"), found.alias("numbers"))
+
+    # Each row counts for every measure of its family, also for those that its file lacks.
+    total = F.sum(F.aggregate("numbers", F.lit(0.0), lambda a, x: a + x))
+    return (
+        rows.join(listed, "source")
+        .select(*keys, F.inline(F.transform("measures", numbers)))
+        .groupBy(*keys, "measure")
+        .agg(
+            F.try_divide(total, F.sum(F.size("numbers"))).alias("mean_value"),
+            F.count(F.lit(1)).alias("row_count"),
+        )
     )
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from jobsight.operators import modeling
+from jobsight.operators import modeling, text_classifier
 from jobsight.session import new_run_dir
 from jobsight.sources.tables import DataFolder
 
@@ -99,14 +99,21 @@ def slice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.slice_metrics(_predicted(spark, data_dir), SLICES)
 
 
-def tag_texts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Train the text classifier on the labelled texts and tag every text."""
-    from jobsight.operators.text_classifier import fit_text_classifier, tag_texts as tag
+def save_text_classifier(spark: SparkSession, texts: DataFrame, data_dir: str, model_path: str) -> None:
+    """Train a tagger on ``texts`` (input_text, true_tag) and save it at ``model_path``."""
+    classes = modeling.tag_list(DataFolder(spark, data_dir).tag_classes())
+    text_classifier.fit_text_classifier(texts, classes).write().overwrite().save(model_path)
+
+
+def tag_texts(spark: SparkSession, data_dir: str, model_path: str, threshold: float = 0.5) -> DataFrame:
+    """Tag every text of the folder with the trained pipeline saved at ``model_path``.
 
+    Any Spark ML pipeline does that turns ``input_text`` into a ``probability``
+    with a position for each tag.
+    """
     data = DataFolder(spark, data_dir)
-    classes = modeling.tag_list(data.tag_classes())
     texts = data.tag_scores().select("text_id", "input_text", "true_tag")
-    model = fit_text_classifier(texts, classes)
-    return tag(model, texts, classes, threshold).select(
-        "text_id", "input_text", "predicted_tag", F.col("true_tag")
+    tagged = text_classifier.tag_texts(
+        PipelineModel.load(model_path), texts, modeling.tag_list(data.tag_classes()), threshold
     )
+    return tagged.select("text_id", "input_text", "predicted_tag", "true_tag")

@@ -467,8 +467,9 @@ means AS (
   FROM stacked s JOIN rowkeys k ON s.source_path = k.source_path AND s.line_no = k.line_no
   JOIN measures m ON m.source = s.source AND m."column" = s."column"
   GROUP BY ALL)
-SELECT m.source, m.period, m.state, m.city, m.zip, m.measure, m.mean_value, c.row_count
-FROM means m JOIN counts c ON c.source = m.source AND c.period = m.period
+SELECT c.source, c.period, c.state, c.city, c.zip, l."column" AS measure, m.mean_value, c.row_count
+FROM counts c JOIN measures l ON l.source = c.source
+LEFT JOIN means m ON c.source = m.source AND c.period = m.period AND m.measure = l."column"
   AND c.state IS NOT DISTINCT FROM m.state AND c.city IS NOT DISTINCT FROM m.city AND c.zip IS NOT DISTINCT FROM m.zip
 """
 
@@ -518,6 +519,42 @@ kept AS (SELECT *, sum(postings) OVER (PARTITION BY period) AS total FROM edu WH
 SELECT period, label, CASE WHEN total <> 0 THEN round_even(postings * 100.0 / total * 100, 0) / 100 END AS pct FROM kept
 """
 
+TIMESERIES_REPORT_SQL = f"""WITH {_STACKED}, {_MEASURES}, {_EDU},
+listed AS (SELECT m.source, m."column" AS measure FROM measures m WHERE starts_with(m.source, 'by_')),
+months AS (SELECT DISTINCT source, period FROM stacked),
+placed AS (
+  SELECT source, period, source_path, line_no, "column" AS place,
+    CASE WHEN "column" = 'zip' AND length({_strip('cell')}) < 5 THEN lpad({_strip('cell')}, 5, '0') ELSE {_strip('cell')} END AS label
+  FROM stacked WHERE starts_with(source, 'by_') AND "column" IN ('state', 'city', 'zip') AND {_strip('cell')} <> ''),
+vals AS (
+  SELECT p.source, p.place, p.label, s."column" AS measure, p.period, sum({_num('s.cell')}) AS value
+  FROM placed p JOIN stacked s ON s.source_path = p.source_path AND s.line_no = p.line_no
+  JOIN listed l ON l.source = p.source AND l.measure = s."column" GROUP BY ALL),
+across AS (SELECT source, place, measure, period, sum(value) AS total, avg(value) AS mean FROM vals GROUP BY ALL),
+lines AS (
+  SELECT DISTINCT p.source, p.place, l.measure, 'place' AS line_type, p.label FROM placed p JOIN listed l USING (source)
+  UNION ALL
+  SELECT DISTINCT s.source, s."column", l.measure, k.line_type, NULL
+  FROM stacked s JOIN listed l USING (source), (VALUES ('TOTAL'), ('AVG')) k(line_type)
+  WHERE s."column" IN ('state', 'city', 'zip')),
+kept AS (SELECT *, sum(postings) OVER (PARTITION BY period) AS total FROM edu WHERE label <> 'Unspecified'),
+series AS (
+  SELECT 'education_counts' AS sheet, 'postings' AS measure, label, period, postings AS value FROM edu
+  UNION ALL
+  SELECT 'education_percentages', 'pct', label, period,
+    CASE WHEN total <> 0 THEN round_even(postings * 100.0 / total, 2) END FROM kept)
+SELECT l.source || '_by_' || l.place AS sheet, l.measure, l.line_type, l.label, m.period,
+  CASE l.line_type WHEN 'place' THEN v.value WHEN 'TOTAL' THEN a.total ELSE a.mean END AS value
+FROM lines l JOIN months m USING (source)
+LEFT JOIN vals v ON v.source = l.source AND v.place = l.place AND v.measure = l.measure AND v.label = l.label AND v.period = m.period
+LEFT JOIN across a ON a.source = l.source AND a.place = l.place AND a.measure = l.measure AND a.period = m.period
+UNION ALL
+SELECT x.sheet, x.measure, 'label', x.label, m.period, s.value
+FROM (SELECT DISTINCT sheet, measure, label FROM series WHERE label IS NOT NULL) x
+JOIN months m ON m.source = 'credentials_education_counts'
+LEFT JOIN series s ON s.sheet = x.sheet AND s.label = x.label AND s.period = m.period
+"""
+
 NATIONAL_MONTHLY_TOTALS_SQL = f"""WITH {_STACKED}, {_MEASURES}
 SELECT s.source, s.period, s."column" AS measure, sum({_num('s.cell')}) AS total
 FROM stacked s JOIN measures m ON m.source = s.source AND m."column" = s."column"
@@ -663,6 +700,7 @@ ORACLES = {
     "totals_and_averages": TOTALS_AND_AVERAGES_SQL,
     "education_timeseries": EDUCATION_TIMESERIES_SQL,
     "education_shares": EDUCATION_SHARES_SQL,
+    "timeseries_report": TIMESERIES_REPORT_SQL,
     "national_monthly_totals": NATIONAL_MONTHLY_TOTALS_SQL,
     "national_monthly_coverage": NATIONAL_MONTHLY_COVERAGE_SQL,
     "yearly_hard_to_fill": YEARLY_HARD_TO_FILL_SQL,

@@ -145,3 +145,19 @@ def test_tagger_is_accurate_on_held_out_texts(spark):
     # A threshold no probability clears sends everything to the fallback tag.
     strict = tag_texts(model, held_out, CLASSES, threshold=1.0)
     assert {r[0] for r in strict.select("predicted_tag").distinct().collect()} == {"other"}
+
+
+def test_other_texts_are_tagged_with_a_saved_model(spark, scratch):
+    from jobsight.plans import modeling as jobs
+    from jobsight.sources.tables import SCHEMAS
+
+    words = {"analytics": "report chart", "other": "garden flowers"}
+    classes = spark.createDataFrame(list(enumerate(words)), SCHEMAS["tag_classes"])
+    classes.write.parquet(f"{scratch}/tag_classes.parquet")
+    seen = spark.createDataFrame([(f"{w} number{i}", tag) for tag, w in words.items() for i in range(20)], "input_text string, true_tag string")
+    jobs.save_text_classifier(spark, seen, scratch, f"{scratch}/model")
+    # Made-up texts whose own tags are wrong: the tags given must come from the model.
+    rows = [(1, "a new chart for the report", "other", None, False, False), (2, "flowers", "analytics", None, False, False)]
+    spark.createDataFrame(rows, SCHEMAS["tag_scores"]).write.parquet(f"{scratch}/tag_scores.parquet")
+    got = jobs.tag_texts(spark, scratch, f"{scratch}/model").orderBy("text_id").collect()
+    assert [r.predicted_tag for r in got] == ["analytics", "other"]
