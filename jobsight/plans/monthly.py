@@ -13,20 +13,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.functions.dates import period_of_file
 from jobsight.operators import cleaning, geography, lookups, monthly_cells, summaries
 from jobsight.session import new_run_dir
+from jobsight.sources.month_store import MonthStore, read_if_there
 from jobsight.sources.sinks import (
     empty_outdated,
     manifest,
     partition_files,
-    write_partitioned,
     write_tables,
 )
 from jobsight.sources.tables import DataFolder, as_folder
@@ -153,12 +152,8 @@ def run_monthly_job(
 
 def completed_periods(spark: SparkSession, out_dir: str) -> DataFrame:
     """Periods whose outputs were all written (empty if none yet)."""
-    try:
-        return spark.read.parquet(f"{out_dir}/{COMPLETION_TABLE}").select("period").distinct()
-    except AnalysisException as error:  # a first run has no completion table yet
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "period date")
+    done = read_if_there(spark, f"{out_dir}/{COMPLETION_TABLE}", "period date, completed_at string")
+    return done.select("period").distinct()
 
 
 def _input_periods(data: DataFolder) -> DataFrame:
@@ -221,10 +216,11 @@ def incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_clean_postings(
     spark: SparkSession, data_dir: str, path: str, periods: Sequence[str] | None = None
 ) -> DataFrame:
-    """Save enriched postings at ``path``, partitioned by period, and read them back.
+    """Save enriched postings in the month store at ``path`` and read them back.
 
-    A rerun, of all periods or only ``periods``, replaces what it writes and
-    leaves the other periods untouched.
+    A rerun, of all periods or only ``periods``, replaces these as a whole, also
+    those without rows, and leaves the others untouched.  Rows whose file names
+    no month have no place in the store and are left out.
     """
     data = as_folder(spark, data_dir)
     rows = (
@@ -235,11 +231,14 @@ def save_clean_postings(
         .select("period", "job_id", "state", "onet_norm", "soc_code", "post_age")
     )
     rows = lookups.join_stem_groups(rows, data.stem_lookup()).drop("education")
-    rows = lookups.join_job_zones(rows, data.job_zone_lookup())
-    write_partitioned(rows, path, fmt="parquet")
-    return spark.read.schema(rows.schema).parquet(path).select(
-        "period", "job_id", "state", "onet_norm", "soc_code", "post_age", "stem_group", "job_zone"
-    )
+    rows = lookups.join_job_zones(rows, data.job_zone_lookup()).filter("period is not null")
+    rows = rows.select("period", "job_id", "state", "onet_norm", "soc_code", "post_age", "stem_group", "job_zone")
+    if periods is None:
+        months = [r["period"] for r in _input_periods(data).collect()]
+    else:
+        months = [date.fromisoformat(p) for p in periods]
+    store = MonthStore(spark, path, rows.schema)
+    return store.read(store.deliver(rows, months))
 
 
 def write_clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:

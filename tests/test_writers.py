@@ -42,10 +42,12 @@ def test_one_period_of_clean_postings_is_replaced_alone(spark, sf_small, scratch
     path = os.path.join(scratch, "clean")
     first = monthly.save_clean_postings(spark, sf_small, path).groupBy("period").count().orderBy("period").collect()
     period = str(first[-1]["period"])
-    kept = {d: os.listdir(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("period=") and period not in d}
     again = monthly.save_clean_postings(spark, sf_small, path, periods=[period])
     assert again.groupBy("period").count().orderBy("period").collect() == first
-    assert all(os.listdir(os.path.join(path, d)) == files for d, files in kept.items())
+    # The rerun wrote that period only; the others are read where they were.
+    months = {d: os.listdir(os.path.join(path, "months", d)) for d in os.listdir(os.path.join(path, "months"))}
+    written = sorted(sum(name.startswith("period=") for name in names) for names in months.values())
+    assert written == [1, len(first)]
 
 
 def test_chosen_periods_are_tested_by_the_parquet_reader(spark, sf_small):
