@@ -204,6 +204,9 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
-    """``documents`` without those that link, directly or not, to a smaller ``doc_id``."""
+    """``documents`` without those that link, directly or not, to a smaller ``doc_id``.
+
+    Repeated rows of a ``doc_id`` stay or go together, and rows without one stay.
+    """
     found = jaccard_components(documents).where("component_id != doc_id").select("doc_id").distinct()
     return documents.join(stage(found, "jaccard-dropped"), "doc_id", "left_anti").select(*documents.columns)

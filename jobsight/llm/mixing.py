@@ -65,7 +65,7 @@ def mix_sources(
     - ``size``: words of the text, 0 for null; ``source_size``, ``target``: words
       the source has and words the mix wants of it (0 and 0 if its texts are all empty)
     - ``taken``: words the mix takes of the document, repeats counted.  A
-      source's stream of documents, in an order fixed by ``doc_id``, is read
+      source's stream of documents, in an order fixed by ``doc_id`` and text, is read
       until the target is met, so only its last document counts in part.
     - ``copies``: how often to write the whole document; the last document of a
       stream is written if its middle lies before the target
@@ -77,7 +77,7 @@ def mix_sources(
     ``place``, ``run``, ``before``, ``start``, ``end`` or ``stream`` are left out.
     """
     rows = documents.drop(*_ADDED).withColumn("size", word_count(F.col("text")))
-    rows = rows.withColumn("place", F.xxhash64(F.lit("mix"), F.col("doc_id")))
+    rows = rows.withColumn("place", F.xxhash64(F.lit("mix"), F.col("doc_id"), F.col("text")))
     count = rows.select(F.count(F.lit(1)).alias("n")).first()["n"]
     bits = max(1, (count // ROWS_PER_RUN).bit_length())
     rows = rows.withColumn("run", F.shiftright("place", 64 - bits))
@@ -103,7 +103,7 @@ def mix_sources(
     held = held.alias("h").join(targets.alias("t"), F.expr("h.source <=> t.source"))
     held = stage(held.select("h.*", "start", "end", "target"), "mix-targets")
 
-    stream = Window.partitionBy("source", "run").orderBy("place", "doc_id")
+    stream = Window.partitionBy("source", "run").orderBy("place", "doc_id", "size")
     stream = stream.rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("stream", F.sum("size").over(stream) - F.col("size")).alias("d")
     placed = placed.join(held.alias("h"), F.expr("d.source <=> h.source and d.run = h.run"))

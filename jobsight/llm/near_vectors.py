@@ -21,10 +21,15 @@ from jobsight.llm.components import connected_components
 from jobsight.llm.tables import stage
 
 SAMPLE_VECTORS = 20_000
-"""About how many vectors the centres and codebooks are fitted on, at most."""
+"""About how many vectors the centres and codebooks are fitted on, or 20 for each list."""
+
+SAMPLE_VALUES = 1 << 25
+"""Most numbers (256 MB) in that sample."""
 
 LIST_VECTORS = 2_000
-"""Vectors per inverted list that the number of lists aims at, up to 1,024 lists."""
+"""Vectors per inverted list that the number of lists aims at, as far as the sample allows."""
+
+_CELLS_AT_ONCE = 1 << 23
 
 BLOCK_VECTORS = 2_000
 PARTS, CODES = 8, 32
@@ -41,6 +46,16 @@ def k_means(points: np.ndarray, count: int, steps: int = 8) -> np.ndarray:
     return centres
 
 
+def coarse_centres(points: np.ndarray, count: int) -> np.ndarray:
+    """About ``count`` centres; many are found in two levels, the second within each cluster of the first."""
+    if count <= 256:
+        return k_means(points, count)
+    top = k_means(points, int(np.sqrt(count)))
+    nearest = (points @ top.T - (top**2).sum(1) / 2).argmax(1)
+    shares = np.bincount(nearest, minlength=len(top)) * count / len(points)
+    return np.concatenate([k_means(points[nearest == i], max(1, round(n))) for i, n in enumerate(shares) if n])
+
+
 @dataclass
 class VectorIndex:
     """Coarse centres and one codebook per part of the residual."""
@@ -50,7 +65,7 @@ class VectorIndex:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int) -> VectorIndex:
-        centres = k_means(sample, lists)
+        centres = coarse_centres(sample, lists)
         rest = sample - centres[(sample @ centres.T - (centres**2).sum(1) / 2).argmax(1)]
         return cls(centres, [k_means(part, CODES) for part in np.array_split(rest, PARTS, axis=1)])
 
@@ -60,17 +75,23 @@ class VectorIndex:
         A neighbour in another list lies beyond the plane midway between both
         centres, so lists whose plane is farther than ``reach`` are left out.
         """
-        away = 1 + (self.centres**2).sum(1) - 2 * points @ self.centres.T
-        nearest = away.argmin(1)
-        between = np.linalg.norm(self.centres[:, None] - self.centres[None], axis=2)[nearest]
-        planes = (away - away.min(1)[:, None]) / np.maximum(2 * between, 1e-12)
-        planes[np.arange(len(points)), nearest] = 0
+        nearest, look = np.zeros(len(points), np.int64), []
+        lengths = (self.centres**2).sum(1)
+        for start in range(0, len(points), max(1, _CELLS_AT_ONCE // len(self.centres))):
+            part = points[start : start + max(1, _CELLS_AT_ONCE // len(self.centres))]
+            away = 1 + lengths - 2 * part @ self.centres.T
+            own = away.argmin(1)
+            between = lengths[own, None] + lengths - 2 * self.centres[own] @ self.centres.T
+            planes = (away - away.min(1)[:, None]) / (2 * np.sqrt(np.maximum(between, 1e-24)))
+            planes[np.arange(len(part)), own] = 0
+            nearest[start : start + len(part)] = own
+            look += [np.flatnonzero(p <= reach + 1e-9) for p in planes]
         rest, codes, error = points - self.centres[nearest], [], np.zeros(len(points))
         for part, book in zip(np.array_split(rest, PARTS, axis=1), self.codebooks):
             code = (part @ book.T - (book**2).sum(1) / 2).argmax(1)
             error += ((part - book[code]) ** 2).sum(1)
             codes.append(code)
-        return nearest, np.column_stack(codes).astype(np.uint8), np.sqrt(error), [np.flatnonzero(p <= reach) for p in planes]
+        return nearest, np.column_stack(codes).astype(np.uint8), np.sqrt(error), look
 
     def distances(self, points: np.ndarray, place: int, codes: np.ndarray) -> np.ndarray:
         """Distance of each point (rows) to each coded vector of list ``place`` (columns)."""
@@ -132,19 +153,19 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
 
 def _links_of_size(rows: DataFrame, size: int, min_cosine: float) -> DataFrame:
     count = rows.count()
-    chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(min(1.0, SAMPLE_VECTORS / count) * 1_000_000)
+    wanted = min(max(SAMPLE_VECTORS, 20 * (count // LIST_VECTORS)), max(1, SAMPLE_VALUES // size))
+    lists = max(1, min(count // LIST_VECTORS, wanted // 20))
+    chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) < int(min(1.0, wanted / count) * (1 << 40))
     sample = rows.where(chosen).select("vec_id", "unit").toArrow().sort_by("vec_id")
     sample = _matrix((sample if sample.num_rows else rows.limit(1).toArrow())["unit"].combine_chunks(), size)
-    index = rows.sparkSession.sparkContext.broadcast(VectorIndex.fit(sample, min(1024, max(1, count // LIST_VECTORS))))
+    index = rows.sparkSession.sparkContext.broadcast(VectorIndex.fit(sample, lists))
     near = float(np.sqrt(2 - 2 * min_cosine))
-    # A difference of length `near` reaches four standard deviations along one direction this far.
-    reach = near * min(1.0, 4 / np.sqrt(size))
     id_type, label_type = (rows.schema[c].dataType.simpleString() for c in ("vec_id", "label"))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                nearest, codes, error, lists = index.value.file(_matrix(batch["unit"], size), reach)
+                nearest, codes, error, lists = index.value.file(_matrix(batch["unit"], size), near)
                 columns = [nearest.astype(np.int32), [c.tobytes() for c in codes], error, [p.astype(np.int32) for p in lists]]
                 columns = [*batch.columns, *map(pa.array, columns)]
                 yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "label", "unit", "copies", "list", "codes", "error", "look"])

@@ -94,7 +94,9 @@ def _group_shards(groups: DataFrame, shards: int, fan_in: int) -> DataFrame:
     return placed.select("unit", "shard")
 
 
-def shard_documents(documents: DataFrame, shards: int = 16, fan_in: int = FAN_IN) -> DataFrame:
+def shard_documents(
+    documents: DataFrame, shards: int = 16, fan_in: int = FAN_IN, stored_order: bool = False
+) -> DataFrame:
     """``documents`` with ``size``, ``text_crc32``, ``law``, ``shard``, ``slot`` and ``grown_shard``.
 
     ``size`` is the text's UTF-8 bytes plus one, so null and empty texts weigh
@@ -103,10 +105,17 @@ def shard_documents(documents: DataFrame, shards: int = 16, fan_in: int = FAN_IN
     shards' sizes are near equal (as far as the largest group allows), so
     ``grown_shard``, the place under one more shard, is null.  Repeated rows
     stay.  Input columns with these names are replaced.
+
+    With ``stored_order``, slots follow the order of the rows in the files that
+    ``documents`` was read from, such as the training order of a mix.
     """
     rows = documents.drop("size", "text_crc32", "law", "shard", "slot", "grown_shard")
-    unit, run, before = (unused_name(rows, n) for n in ("unit", "run", "before"))
+    unit, run, before, line = (unused_name(rows, n) for n in ("unit", "run", "before", "line"))
     kept = rows.columns
+    if stored_order:
+        name = F.col("_metadata.file_name")
+        part = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
+        rows = rows.select("*", F.struct(part, name).alias(run), F.col("_metadata.row_index").alias(line))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     rows = rows.select("*", size.alias("size"), F.crc32("text").alias("text_crc32"))
     # The checksum is part of the key only through the hash of all three.
@@ -116,13 +125,15 @@ def shard_documents(documents: DataFrame, shards: int = 16, fan_in: int = FAN_IN
     placed = rows.join(places.withColumnRenamed("unit", unit), unit)
 
     # Rows are numbered in short runs; a run starts after the rows of earlier runs.
-    total = rows.select(F.count(F.lit(1)).alias("n")).first()["n"]
-    runs = max(1, total // (ROWS_PER_RUN * shards))
-    placed = placed.withColumn(run, F.pmod(F.xxhash64("doc_id"), F.lit(runs)))
+    in_run = [line] if stored_order else ["doc_id", unit]
+    if not stored_order:
+        total = rows.select(F.count(F.lit(1)).alias("n")).first()["n"]
+        runs = max(1, total // (ROWS_PER_RUN * shards))
+        placed = placed.withColumn(run, F.pmod(F.xxhash64("doc_id"), F.lit(runs)))
     held = placed.groupBy("shard", run).agg(F.count(F.lit(1)).alias("held"))
     earlier = Window.partitionBy("shard").orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
     starts = held.select("shard", run, F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias(before))
-    number = F.row_number().over(Window.partitionBy("shard", run).orderBy("doc_id", unit))
+    number = F.row_number().over(Window.partitionBy("shard", run).orderBy(*in_run))
     return (
         placed.withColumn("slot", number - 1)
         .join(stage(starts, "shard-starts"), ["shard", run])

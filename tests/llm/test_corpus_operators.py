@@ -139,3 +139,39 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (130, 129), (129, 130)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 131)}
+
+
+def test_no_link_is_lost_between_many_lists():
+    # Invented vectors that vary in three of their directions only, so neighbours often lie in other lists.
+    draw = np.random.default_rng(8)
+    points = draw.normal(size=(30_000, 3)) @ np.linalg.qr(draw.normal(size=(64, 64)))[0][:3] + 0.001 * draw.normal(size=(30_000, 64))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    index = near_vectors.VectorIndex.fit(points[:20_000], 1_000)
+    assert 900 <= len(index.centres) <= 1_100
+    near = np.sqrt(2 - 2 * 0.98)
+    nearest, _, _, look = index.file(points, near)
+    for i in range(0, 30_000, 300):
+        linked = np.flatnonzero(points @ points[i] >= 0.98)
+        assert np.isin(nearest[linked], look[i]).all()
+    assert np.mean([len(lists) for lists in look]) < 200
+
+
+def test_mix_does_not_depend_on_the_order_of_rows(spark):
+    # Repeated ids and rows without one, with texts of their own.
+    rows = [(i % 7 or None, "word " * (i % 13), "ab"[i % 2]) for i in range(200)]
+    taken = []
+    for given in (rows, rows[::-1]):
+        documents = spark.createDataFrame(given, "doc_id long, text string, source string").repartition(3)
+        mixed = mixing.mix_sources(documents, mixing.cyclic_schedules(documents))
+        taken.append(sorted((r.doc_id or 0, r["size"], r.source, r.taken, r.position) for r in mixed.collect()))
+    assert taken[0] == taken[1]
+
+
+def test_slots_follow_the_stored_order(spark, scratch):
+    rows = spark.range(0, 3000, 1, 7).selectExpr("id * 7919 % 3001 as doc_id", "concat('text ', id % 900) as text", "id as place")
+    rows.write.parquet(f"{scratch}/rows")
+    got = sharding.shard_documents(spark.read.parquet(f"{scratch}/rows"), 4, stored_order=True).collect()
+    for shard in range(4):
+        mine = sorted((r.slot, r.place) for r in got if r.shard == shard)
+        assert [slot for slot, _ in mine] == list(range(len(mine)))
+        assert [place for _, place in mine] == sorted(place for _, place in mine)
