@@ -38,8 +38,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents into 16 shards of near-equal bytes."""
-    return shard_documents(docs, shards=16)
+    """Deal the documents into 16 shards of near-equal bytes, each in training order."""
+    return shard_documents(docs, shards=16, stored_order=True)
 
 
 STAGES = [
