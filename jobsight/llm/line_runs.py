@@ -84,6 +84,28 @@ def repeated_runs(documents: DataFrame, min_lines: int | None = None, min_words:
     return joined.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("runs"))
 
 
+MAX_BITS = 1 << 27
+"""Bits (16 MB) that every task gets at most, to tell which texts lose lines."""
+
+
+def _split_by_loss(rows: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that may have a ``doc_id`` in ``found``, and those that have none.
+
+    Each id sets one bit of a bitmap of bounded size.  An id that shares its bit
+    with another one counts as found, which costs a needless comparison only.
+    """
+    bits = min(MAX_BITS, max(1 << 15, 1 << (64 * found.count()).bit_length()))
+    bit, bucket, bitmap = (unused_name(rows, n) for n in ("bit", "bucket", "bitmap"))
+    number = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
+    taken = found.select(number.alias(bit)).groupBy(F.bitmap_bucket_number(bit).alias(bucket))
+    taken = F.broadcast(taken.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias(bitmap)))
+    marked = rows.withColumn(bit, F.bitmap_bit_position(number)).withColumn(bucket, F.bitmap_bucket_number(number))
+    marked = marked.join(taken, bucket, "left")
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    hit = F.coalesce(F.getbit(byte, F.col(bit) % 8) == 1, F.lit(False))
+    return marked.where(hit).select(*rows.columns), marked.where(~hit).select(*rows.columns)
+
+
 def drop_repeated_lines(documents: DataFrame, min_lines: int | None = None, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with later copies of repeated line runs deleted from ``text``.
 
@@ -96,7 +118,11 @@ def drop_repeated_lines(documents: DataFrame, min_lines: int | None = None, min_
     rows = documents.drop("n_lines", "n_deleted")
     runs, lines, kept = (unused_name(rows, n) for n in ("runs", "lines", "kept"))
     found = stage(repeated_runs(rows, min_lines, min_words), "deleted-lines").withColumnRenamed("runs", runs)
-    rows = rows.join(found, "doc_id", "left").withColumn(lines, F.split("text", "\n"))
+    losing, whole = _split_by_loss(rows, found)
+    # Both sides grow with the documents, so they are always merged.
+    losing = losing.join(found.hint("merge"), "doc_id", "left")
+    whole = whole.withColumn(runs, F.lit(None).cast(found.schema[runs].dataType))
+    rows = losing.unionByName(whole).withColumn(lines, F.split("text", "\n"))
     # What lies between one run's end and the next run's start is kept.
     ends = F.concat(F.array(F.lit(0)), F.col(runs)["end"])
     firsts = F.concat(F.col(runs)["first"], F.array(F.size(lines)))
