@@ -69,18 +69,36 @@ def credential_counts(cohort: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     )
 
 
-def pay_by_occupation(priced: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Exact median hourly bounds per occupation, over rows with either bound.
+def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The exact median of each of ``columns`` per key group, null if a group has no value.
 
-    ``median`` keeps a value-to-count map per group and merges maps after
-    the shuffle, so its memory follows the distinct pay values of a group,
-    not its row count.  ``approx_pay_by_occupation`` bounds it further.
+    Values are counted, then sorted with running counts until the middle ones are
+    found.  Sorting spills to disk, so no group has to fit into memory, however many
+    different values it has.
     """
+    held = F.array(*[F.struct(F.lit(c).alias("_of"), F.col(c).cast("double").alias("_value")) for c in columns])
+    values = rows.select(*keys, F.inline(held)).filter(F.col("_value").isNotNull())
+    counts = values.groupBy(*keys, "_of", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys, "_of")
+    until = F.sum("_n").over(group.orderBy("_value").rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.withColumns({"_until": until, "_all": F.sum("_n").over(group)})
+    # Of an even number of values, the median is the mean of the two in the middle.
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    covers = lambda place: (F.col("_until") >= place) & (F.col("_until") - F.col("_n") < place)
+    middle = placed.filter(covers(low) | covers(high))
+    median = lambda c: F.avg(F.when(F.col("_of") == c, F.col("_value"))).alias(c)
+    return middle.groupBy(*keys).agg(*[median(c) for c in columns])
+
+
+def pay_by_occupation(priced: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Exact median hourly bounds per occupation, over rows with either bound."""
+    keys = [*by, "onet_norm"]
     rows = priced.filter(F.col("pay_min_hr").isNotNull() | F.col("pay_max_hr").isNotNull())
-    return rows.groupBy(*by, "onet_norm").agg(
-        F.count("job_id").alias("n_with_pay"),
-        F.median("pay_min_hr").alias("median_min_hr"),
-        F.median("pay_max_hr").alias("median_max_hr"),
+    counts = rows.groupBy(*keys).agg(F.count("job_id").alias("n_with_pay")).alias("c")
+    medians = exact_medians(rows, keys, ["pay_min_hr", "pay_max_hr"]).alias("m")
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys]
+    return counts.join(medians, same).select(
+        "c.*", F.col("pay_min_hr").alias("median_min_hr"), F.col("pay_max_hr").alias("median_max_hr")
     )
 
 

@@ -152,6 +152,17 @@ def _below(root: str, file: str) -> str:
     return ("/" + path.lstrip("/"))[at + len(marker):]
 
 
+def entry_name(path: str) -> str:
+    """A file's name, or for a part file the name of the month folder that Spark wrote."""
+    *_, folder, name = ["", *unquote(urlparse(path).path).split("/")]
+    return folder.split("=", 1)[-1] if name.startswith("part-") and folder else name
+
+
+def list_files(spark: SparkSession, root: str) -> list[str]:
+    """All files below ``root``, whatever they hold; hidden ones and markers left out."""
+    return sorted(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).inputFiles())
+
+
 def list_posting_files(spark: SparkSession, root: str, name_contains: str | None = None) -> list[str]:
     """Parquet files anywhere below ``root`` whose path below ``root``
     contains ``name_contains`` (literal, case-sensitive), sorted; all when

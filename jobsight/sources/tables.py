@@ -109,11 +109,10 @@ class DataFolder:
         return self.table("postings")
 
     def require_posting_columns(self) -> None:
-        """Raise an error if the posting files lack a required column."""
-        present = self.spark.read.parquet(self.path("postings")).columns
-        missing = [c for c in REQUIRED_POSTING_COLUMNS if c not in present]
-        if missing:
-            raise ValueError(f"{self.path('postings')} has no column {', '.join(missing)}")
+        """Raise an error that names each posting file without a required column."""
+        from jobsight.sources.intake import require_columns
+
+        require_columns(self.spark, self.spark.read.schema(POSTINGS_SCHEMA).parquet(self.path("postings")).inputFiles())
 
     def stem_lookup(self) -> DataFrame:
         return self.table("stem_lookup")

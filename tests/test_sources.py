@@ -239,3 +239,29 @@ def test_months_written_by_spark_without_source_file_take_the_folder_name(spark,
         for r in scan_posting_tree(spark, root, None, ["job_id", "source_file"]).collect()
     )
     assert got == [(1, "2023-07.parquet"), (2, "2023-08.parquet")]
+
+
+REQUIRED = {c: ["x"] for c in ("state", "date_compiled", "title", "ghostjob", "jobclass")}
+
+
+def test_files_without_required_columns_are_set_aside(spark, scratch):
+    from jobsight.sources.intake import require_columns, take_in
+
+    good = _write(f"{scratch}/in/2024-01.parquet", {"job_id": pa.array([1], pa.int64()), **REQUIRED})
+    text_ids = _write(f"{scratch}/in/2024-02.parquet", {"job_id": ["7"], **REQUIRED})
+    bad = _write(f"{scratch}/in/2024-03.parquet", {"job_id": pa.array([3], pa.int64()), "state": ["x"]})
+    with open(f"{scratch}/in/broken.parquet", "w") as f:
+        f.write("not a Parquet file")
+    got = {r.source_file: r for r in take_in(spark, f"{scratch}/in", f"{scratch}/stored").collect()}
+    assert {n: (r.accepted, r.rows_stored, r.postings_stored) for n, r in got.items()} == {
+        "2024-01.parquet": (True, 1, 1),
+        "2024-02.parquet": (True, 1, 1),
+        "2024-03.parquet": (False, 0, 0),
+        "broken.parquet": (False, 0, 0),
+    }
+    assert got["broken.parquet"].missing_columns is None and "jobclass,parameters" in got["2024-03.parquet"].missing_columns
+    stored = spark.read.parquet(f"{scratch}/stored")
+    assert sorted(r.job_id for r in stored.collect()) == [1, 7]
+    require_columns(spark, [good, text_ids])
+    with pytest.raises(ValueError, match="2024-03.parquet has no column date_compiled, title"):
+        require_columns(spark, [good, bad])

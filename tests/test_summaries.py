@@ -204,3 +204,18 @@ def test_categories_may_differ_only_in_case_or_hold_dots(spark):
     ages = geography.zero_filled_age_stats(df, ["state"], "kind", names)
     assert ages.count() == len(names)
     assert {tuple(r) for r in ages.where("mean_post_age > 0").collect()} == {("OR", "S&E", 3.0, 3.0), ("OR", "s&e", 6.0, 6.0)}
+
+
+def test_exact_medians_equal_sorted_values(spark):
+    import random
+    import statistics
+
+    draw = random.Random(6)
+    groups = {"odd": [3.0, 1.0, 2.0], "even": [1.0, 2.0, 10.0, 4.0], "tied": [5.0] * 4 + [1.0], "one": [7.5]}
+    groups["many"] = [draw.choice([draw.random(), 0.5]) for _ in range(501)]
+    rows = [(k, v, -v if i % 2 else None) for k, values in groups.items() for i, v in enumerate(values)]
+    got = summaries.exact_medians(spark.createDataFrame(rows, "k string, a double, b double").repartition(5), ["k"], ["a", "b"])
+    for row in got.collect():
+        assert row.a == statistics.median(groups[row.k])
+        others = [-v for v in groups[row.k][1::2]]
+        assert row.b == (statistics.median(others) if others else None)
