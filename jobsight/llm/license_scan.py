@@ -34,9 +34,11 @@ NOTICES = {
     "mozilla public license v2 0": "mpl-2",
     "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
     "this work is licensed under a creative commons attribution non commercial 4 0 international license": "cc-by-nc",
+    "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license": "cc-by-nc-sa",
+    "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license": "cc-by-nc-nd",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and "
     "associated documentation files": "mit",
-    "you may not use this file except in compliance with the license": "apache-2",
+    "licensed under the apache 2 0 license": "apache-2",
     "redistribution and use in source and binary forms with or without modification are permitted provided "
     "that the following conditions are met": "bsd",
 }
@@ -47,9 +49,12 @@ TELLING = {
     "lgpl-3": {"lesser", "3", "v3"},
     "agpl-3": {"affero", "3", "v3"},
     "mpl-2": {"mozilla", "2", "v2"},
-    "cc-by-nc": {"noncommercial", "commercial"},
+    "apache-2": {"apache 2"},
+    "cc-by-nc": {"noncommercial 4", "commercial 4"},
+    "cc-by-nc-sa": {"noncommercial sharealike"},
+    "cc-by-nc-nd": {"noncommercial noderivatives"},
 }
-"""Words of a label's notices that no other licence has there: a match must hold those of its notice."""
+"""Words, or pairs of them, that no other licence has there: a match must hold those of its notice."""
 
 MIN_SCORE = 0.75
 """Part of a notice's runs that must be present."""
@@ -76,11 +81,15 @@ def _runs(words: Column) -> Column:
 
 
 def _telling_places(statement: str, label: str) -> list[int]:
-    """For each telling word of a notice, the places of the runs that hold it, as bits."""
-    words = statement.split()
+    """For each telling word or pair of a notice, the places of the runs that hold it, as bits."""
+    words, found = statement.split(), []
     last = len(words) - RUN_WORDS
-    telling = [i for i, word in enumerate(words) if word in TELLING.get(label, ())]
-    return [sum(1 << k for k in range(max(0, i + 1 - RUN_WORDS), min(i, last) + 1)) for i in telling]
+    for telling in TELLING.get(label, ()):
+        size = len(telling.split())
+        for i in range(len(words) - size + 1):
+            if words[i : i + size] == telling.split():
+                found.append(sum(1 << k for k in range(max(0, i + size - RUN_WORDS), min(i, last) + 1)))
+    return found
 
 
 def _has_telling_words(statement: Column, places: Column) -> Column:
@@ -109,11 +118,16 @@ def find_statements(documents: DataFrame) -> DataFrame:
 
     Rows without a ``doc_id`` are not scanned; repeated rows are one document.
     """
+    statements = statement_runs(documents)
+    known = [row["run"] for row in statements.select("run").distinct().collect()]
     texts = documents.where("doc_id is not null").select("doc_id", text_words(F.col("text")).alias("words"))
     hashed = F.when(F.arrays_overlap("words", _telling_words()), _runs(F.col("words")))
-    runs = texts.select("doc_id", "words", F.posexplode(hashed).alias("word", "run"))
-    found = runs.join(F.broadcast(statement_runs(documents)), "run")
-    same = F.slice("words", F.col("word") + 1, RUN_WORDS) == F.slice("template", F.col("place") + 1, RUN_WORDS)
+    placed = F.transform(hashed, lambda run, i: F.struct(run.alias("run"), i.alias("word")))
+    # Only runs that a statement has leave the row, each with its own words.
+    with_words = lambda x: F.struct(x["run"].alias("run"), x["word"].alias("word"), F.slice("words", x["word"] + 1, RUN_WORDS).alias("held"))
+    runs = texts.select("doc_id", F.inline(F.transform(F.filter(placed, lambda x: x["run"].isin(known)), with_words)))
+    found = runs.join(F.broadcast(statements), "run")
+    same = F.col("held") == F.slice("template", F.col("place") + 1, RUN_WORDS)
     votes = found.where(same).select("doc_id", "statement", "label", "exact", "size", "place", (F.col("word") - F.col("place")).alias("diagonal"))
     # One bit per place of the statement, so that a repeated match votes once.
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place"))

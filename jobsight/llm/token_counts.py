@@ -28,18 +28,26 @@ KEPT_COUNTS = 1_000_000
 """Pre-tokens whose counts a task remembers; beyond it starts anew."""
 
 
-def read_pieces(path: str) -> dict[str, float]:
-    """Log probabilities of the pieces of a sentencepiece model file.
+def log_probabilities(scores: list[float]) -> list[float]:
+    """Log probabilities of pieces from the scores of their model file, in its order.
 
-    The file orders pieces by rank; by Zipf's law a piece's probability falls
-    with its rank.  Special and byte pieces are left out.
+    A unigram model's scores are log probabilities.  Other models only number
+    their pieces by rank; by Zipf's law a piece's probability falls with it.
     """
+    if any(score != int(score) for score in scores):
+        return scores
+    total = math.log(sum(1 / rank for rank in range(1, len(scores) + 1))) if scores else 0.0
+    return [-math.log(rank) - total for rank in range(1, len(scores) + 1)]
+
+
+def read_pieces(path: str) -> dict[str, float]:
+    """Log probabilities of the pieces of a sentencepiece model file, special and byte pieces left out."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    total = math.log(sum(1 / rank for rank in range(1, len(ids) + 1)))
-    return {model.id_to_piece(i).replace("▁", " "): -math.log(rank) - total for rank, i in enumerate(ids, 1)}
+    scores = log_probabilities([model.get_score(i) for i in ids])
+    return {model.id_to_piece(i).replace("▁", " "): score for i, score in zip(ids, scores)}
 
 
 class UnigramCounter:

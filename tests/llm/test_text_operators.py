@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import Counter
@@ -191,3 +192,24 @@ def test_license_statements(spark):
         assert row.base_labels == ",".join(sorted({label for _, label in places}))
         assert set(filter(None, row.base_labels.split(","))) <= set(row.labels.split(",")) and 0 <= row.score <= 1
     assert got[5].labels == "mit" and got[5].n_base == 0
+
+
+def test_shared_license_wording_does_not_name_the_wrong_license(spark):
+    # Usual file headers of licences that borrow each other's sentences.
+    cases = {
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License.': "",
+        "The contents of this file are subject to the terms of the CDDL. You may not use this file except in compliance with the License.": "",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "Licensed under the Apache 2.0 license.": "apache-2",
+    }
+    got = license_scan.scan_licenses(rows_of(spark, list(cases))).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == list(cases.values())
+
+
+def test_own_scores_of_a_unigram_model_are_used():
+    assert token_counts.log_probabilities([-2.5, -3.25, -1.0]) == [-2.5, -3.25, -1.0]
+    ranked = token_counts.log_probabilities([0.0, -1.0, -2.0])
+    assert ranked == sorted(ranked, reverse=True) and abs(sum(map(math.exp, ranked)) - 1) < 1e-9
+    assert token_counts.log_probabilities([]) == []
