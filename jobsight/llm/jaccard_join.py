@@ -191,10 +191,16 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
     groups = stage(connected_components(links), "jaccard-components")
 
     joined = tokens.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = joined.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = stage(joined.join(mixed.where("low < high").select("token"), "token"), "open-shingles")
-    apart = (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
-    more = stage(_pairs(open_, open_, apart).join(pairs, ["a", "b"], "left_anti"), "jaccard-pairs")
+    # The smaller of two similar sets shares a shingle of its first ninth, so text that a
+    # template gives to many pages, and that stands later in all of them, pairs none.
+    early = 9 * F.col("place") <= F.col("n")
+    mixed = joined.groupBy("token").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or(early).alias("early")
+    )
+    open_ = stage(joined.join(mixed.where("early and low < high").select("token"), "token"), "open-shingles")
+    smaller = F.struct("x.n", "x.id") < F.struct("y.n", "y.id")
+    apart = smaller & (F.col("x.component") != F.col("y.component"))
+    more = stage(_pairs(open_.where(early), open_, apart).join(pairs, ["a", "b"], "left_anti"), "jaccard-pairs")
     if not more.isEmpty() and not (found := _verified(documents, more)).isEmpty():
         groups = stage(connected_components(links.unionAll(found)), "jaccard-components")
     nodes = nodes.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))

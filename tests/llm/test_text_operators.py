@@ -84,6 +84,14 @@ def test_similar_documents_match_all_pairs(spark):
     assert jaccard_join.jaccard_components(documents.limit(0)).count() == 0
 
 
+def test_pages_of_one_template_link_only_if_their_own_text_does(spark):
+    shared = " ".join(f"menu{i}" for i in range(200))
+    own = [" ".join(f"page{k}word{i}" for i in range(30)) for k in range(40)]
+    texts = [f"{words} {shared}" for words in own] + [f"{own[7]} {shared} end", f"{shared} {own[9]}", f"{own[9]} {shared} more words here"]
+    got = {r.doc_id: r.component_id for r in jaccard_join.jaccard_components(rows_of(spark, texts)).collect()}
+    assert got == {**{i: i for i in range(1, 41)}, 41: 8, 42: 10, 43: 10}
+
+
 def test_unigram_tokens_match_a_public_encoder(spark, sf_small):
     models = pytest.importorskip("tokenizers").models
     pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
