@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.operators import cleaning, file_check, geography, hard_to_fill, lookups, summaries, trends, vacancies
+from jobsight.functions.dates import utc_day
+from jobsight.operators import cleaning, file_check, geography, hard_to_fill, lookups, places, summaries, terms, trends, vacancies
 from jobsight.sources.files import read_postings
 from jobsight.sources.tables import STANDARD_POSTING_COLUMNS, DataFolder, as_folder
 
@@ -378,6 +379,34 @@ def vacancy_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return vacancies.vacancy_flow(_history(data), latest)
 
 
+def vacancy_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long vacancies stay open per STEM occupation, those still open included."""
+    data = as_folder(spark, data_dir)
+    dated = base_postings(data).transform(cleaning.with_open_seen_dates)
+    days = {f"{c}_day": utc_day(F.col(f"{c}_ts")) for c in ("acquired", "expired", "compiled")}
+    lengths = vacancies.open_lengths(dated.withColumns(days))
+    return vacancies.vacancy_duration(lookups.stem_cohort(lengths, data.stem_lookup()))
+
+
+def hiring_spells(spark: SparkSession, data_dir: str, gap_days: int = 30) -> DataFrame:
+    """Unbroken periods in which a company advertised for an occupation in a state."""
+    dated = base_postings(as_folder(spark, data_dir)).transform(cleaning.with_open_seen_dates)
+    return vacancies.hiring_spells(dated, gap_days)
+
+
+def mended_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting's state, city and ZIP, mended from its other place fields."""
+    data = as_folder(spark, data_dir)
+    out = places.mended_places(data.postings(), data.state_fips(), data.boundary_areas())
+    return out.select(*PASS, "state", "city", "zip", "state_inferred", "city_inferred")
+
+
+def occupation_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words of the descriptions set each STEM occupation apart."""
+    data = as_folder(spark, data_dir)
+    return terms.occupation_terms(lookups.stem_cohort(base_postings(data), data.stem_lookup()))
+
+
 # ---------------------------------------------------------------- hard to fill
 
 HTF_STATS = ["hard_to_fill_count", "avg_posting_age", "median_posting_age"]

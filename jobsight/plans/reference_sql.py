@@ -646,6 +646,70 @@ SELECT slice, avg(ok)::DOUBLE AS precision, avg(ok)::DOUBLE AS recall, avg(ok)::
 FROM s GROUP BY slice
 """
 
+
+def _latest(col: str) -> str:
+    # The smallest value of the latest period that has one.
+    age = "-date_diff('day', DATE '0001-01-01', coalesce(period, DATE '0001-01-01'))"
+    return f"(min(CASE WHEN {col} <> '' THEN {{'age': {age}, 'value': {col}}} END)).value"
+
+
+VACANCY_DURATION_SQL = _with(
+    """
+SELECT soc_code, days, at_risk, closed, product(1 - closed / at_risk) OVER (PARTITION BY soc_code ORDER BY days) AS open_share
+FROM steps""",
+    f"""
+days AS (SELECT job_id, {_latest('onet_norm')} AS code, bool_or(coalesce(expired = 1, false)) AS closed,
+    min({_ts('date_acquired')}::DATE) AS opened, min(CASE WHEN expired = 1 THEN {_ts('expired_date')}::DATE END) AS ended,
+    max({_ts('date_compiled')}::DATE) AS seen FROM p GROUP BY job_id),
+lengths AS (SELECT split_part(code, '.', 1) AS soc_code, closed,
+    greatest(date_diff('day', opened, CASE WHEN closed THEN ended ELSE seen END), 0) AS days,
+    opened IS NOT NULL AND CASE WHEN closed THEN ended ELSE seen END IS NOT NULL AS known FROM days),
+kept AS (SELECT * FROM lengths WHERE known AND soc_code IN (SELECT soc_code FROM stem_codes)),
+steps AS (SELECT a.soc_code, a.days, (SELECT count(*) FROM kept b WHERE b.soc_code = a.soc_code AND b.days >= a.days) AS at_risk,
+    count(*) AS closed FROM kept a WHERE closed GROUP BY a.soc_code, a.days)""",
+)
+
+HIRING_SPELLS_SQL = _with(
+    """
+SELECT company, soc_code, state, min(first_day) AS first_day, max(last_day) AS last_day, count(*) AS postings
+FROM numbered GROUP BY company, soc_code, state, spell""",
+    f"""
+dated AS (SELECT *, {_ts('date_acquired')}::DATE AS acquired, {_ts('date_compiled')}::DATE AS compiled FROM p),
+found AS (SELECT job_id, lower({_strip(_latest('application_company'))}) AS company,
+    split_part({_latest('onet_norm')}, '.', 1) AS soc_code, {_latest('state')} AS state,
+    min(least(acquired, compiled)) AS first_day, max(greatest(acquired, compiled)) AS last_day FROM dated GROUP BY job_id),
+kept AS (SELECT *, max(last_day) OVER (PARTITION BY company, soc_code, state ORDER BY first_day, job_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+  FROM found WHERE company <> '' AND soc_code <> '' AND {_strip('state')} <> '' AND first_day IS NOT NULL),
+numbered AS (SELECT *, count(*) FILTER (WHERE reached IS NULL OR first_day - reached > 30)
+    OVER (PARTITION BY company, soc_code, state ORDER BY first_day, job_id ROWS UNBOUNDED PRECEDING) AS spell FROM kept)""",
+)
+
+MENDED_PLACES_SQL = f"""
+WITH cut AS (SELECT job_id, source_file, {_strip('state')} AS state, nullif({_strip('city')}, '') AS city, {_strip('zipcode')} AS code FROM postings),
+zipped AS (SELECT *, CASE WHEN regexp_full_match(code, '[0-9]{{1,5}}') THEN lpad(code, 5, '0')
+    WHEN regexp_full_match(code, '[0-9]{{5}}-[0-9]{{4}}') THEN left(code, 5) END AS zip FROM cut),
+areas AS (SELECT zcta5, min(stusps) AS stusps FROM boundary_areas WHERE area_level = 'zip' GROUP BY zcta5 HAVING count(DISTINCT stusps) = 1),
+placed AS (SELECT z.job_id, z.source_file, z.city, z.zip, f.state_abbr AS listed,
+    coalesce(f.state_abbr, a.stusps) AS state FROM zipped z LEFT JOIN areas a ON a.zcta5 = z.zip
+    LEFT JOIN (SELECT DISTINCT state_abbr FROM state_fips) f ON f.state_abbr = upper(z.state)),
+usual AS (SELECT state, zip, city FROM placed WHERE state IS NOT NULL AND zip IS NOT NULL AND city IS NOT NULL GROUP BY state, zip, city
+  QUALIFY row_number() OVER (PARTITION BY state, zip ORDER BY count(*) DESC, city) = 1)
+SELECT p.job_id, p.source_file, p.state, coalesce(p.city, u.city) AS city, p.zip,
+  p.state IS NOT NULL AND p.listed IS NULL AS state_inferred, p.city IS NULL AND u.city IS NOT NULL AS city_inferred
+FROM placed p LEFT JOIN usual u ON u.state = p.state AND u.zip = p.zip
+"""
+
+OCCUPATION_TERMS_SQL = _with(
+    """
+SELECT soc_code, term, count(DISTINCT job_id) AS postings, postings / any_value(c.n) AS share,
+  share / (any_value(o.n) / (SELECT count(DISTINCT job_id) FROM cohort)) AS lift
+FROM found JOIN (SELECT soc_code, count(DISTINCT job_id) AS n FROM cohort GROUP BY soc_code) c USING (soc_code)
+JOIN (SELECT term, count(DISTINCT job_id) AS n FROM found GROUP BY term) o USING (term)
+GROUP BY soc_code, term""",
+    r"found AS (SELECT job_id, soc_code, unnest(regexp_extract_all(lower(description), '[\p{L}\p{Nd}+#]+')) AS term FROM cohort)",
+)
+
 # Query name -> its reference SQL.
 ORACLES = {
     "hourly_pay_range": HOURLY_PAY_RANGE_SQL,
@@ -690,6 +754,10 @@ ORACLES = {
     "daily_total_series": DAILY_TOTAL_SERIES_SQL,
     "top_n": TOP_N_SQL,
     "qa_sample": QA_SAMPLE_SQL,
+    "vacancy_duration": VACANCY_DURATION_SQL,
+    "hiring_spells": HIRING_SPELLS_SQL,
+    "mended_places": MENDED_PLACES_SQL,
+    "occupation_terms": OCCUPATION_TERMS_SQL,
     "dated_summary_cells": DATED_SUMMARY_CELLS_SQL,
     "conform_columns": CONFORM_COLUMNS_SQL,
     "stack_summary_families": STACK_SUMMARY_FAMILIES_SQL,
