@@ -1,11 +1,15 @@
 """Delete runs of lines that repeat an earlier run, over all documents.
 
 A run counts if it holds enough words, on any number of lines: a long line is one
-by itself, while short lines that many texts share stay.  From every line the
-shortest such run is hashed, forwards and backwards, so that the runs of a
-repeated passage cover it up to both ends.  Of equal runs the first stays, and the
-lines of the others go.  Lines without words are not compared; they go if they
-stand between deleted ones.
+by itself, while short lines that many texts share stay.
+
+The lines from every place on are named by prefix doubling: by their first line,
+then their first two, four and so on.  From these names follows the name of the
+shortest run that counts.  Places with the same name form an interval of the suffix
+array, with that run as their common prefix.  The same is done backwards, so that
+the runs of a maximal repeat cover it up to both ends.  In every interval the first
+copy stays, and the lines of the others go.  Lines without words are not compared;
+they go if they stand between deleted ones.
 """
 
 from __future__ import annotations
@@ -29,32 +33,59 @@ def _repeated(rows: DataFrame, column: str) -> DataFrame:
     return rows.join(stage(often, "rank-counts"), column)
 
 
-def _runs(lines: Column, least: int, ahead: bool) -> Column:
-    """(run, first, end, next) of the shortest run of size ``least`` from every line, or up to it.
+def _with_levels(rows: DataFrame, least: int) -> DataFrame:
+    """Add ``levels``: a name and a size for the first 1, 2, 4, ... lines from every line.
 
-    ``next`` is the place of the compared line after the run.
+    Two names of one level give the name of twice as many lines.  Names depend on
+    the lines alone, so all texts share them without being compared.
     """
+    rows = rows.withColumn("level", F.transform("lines", lambda x: F.struct(x["hash"].alias("name"), x["size"].alias("size"))))
+    rows = rows.withColumn("levels", F.array().cast("array<struct<n:int,at:array<struct<name:bigint,size:int>>>>"))
 
-    def longer(run: Column, line: Column) -> Column:
-        more = F.struct(F.xxhash64(run["run"], line["hash"]).alias("run"), (run["size"] + line["size"]).alias("size"), (run["n"] + 1).alias("n"))
-        return F.when(run["size"] >= least, run).otherwise(more)
+    def doubled(x: Column, other: Column) -> Column:
+        size = F.least(x["size"] + F.coalesce(other["size"], F.lit(0)), F.lit(least))
+        return F.struct(F.xxhash64(x["name"], other["name"]).alias("name"), size.alias("size"))
+
+    n = 1
+    while n < least:
+        rows = rows.withColumn("levels", F.concat(F.array(F.struct(F.lit(n).alias("n"), F.col("level").alias("at"))), "levels"))
+        rows = rows.withColumn("level", F.transform("level", lambda x, i: doubled(x, F.get("level", i + n))))
+        n *= 2
+    return rows.drop("level")
+
+
+def _runs(least: int) -> Column:
+    """(run, first, end, next) of the shortest run of size ``least`` from every line of ``lines``.
+
+    Levels are tried from the longest down, and taken while the run stays too
+    small; one more line completes it.  ``next`` is the place of the compared line
+    after the run.  Where ``ahead`` is false, lines are in reverse order.
+    """
 
     def shortest(_: Column, i: Column) -> Column:
-        low = F.greatest(i + 1 - least, F.lit(0))
-        near = F.slice(lines, i + 1, F.lit(least)) if ahead else F.reverse(F.slice(lines, low + 1, i + 1 - low))
-        none = F.struct(F.lit(0 if ahead else 1).cast("long").alias("run"), F.lit(0).alias("size"), F.lit(0).alias("n"))
-        return F.struct(i.alias("i"), F.aggregate(near, none, longer).alias("found"))
+        def longer(run: Column, level: Column) -> Column:
+            more = F.get(level["at"], i + run["n"])
+            size = run["size"] + more["size"]
+            taken = F.struct((run["n"] + level["n"]).alias("n"), size.alias("size"), F.xxhash64(run["name"], more["name"]).alias("name"))
+            return F.when(size < least, taken).otherwise(run)
+
+        none = F.struct(F.lit(0).alias("n"), F.lit(0).alias("size"), F.lit(0).cast("long").alias("name"))
+        return F.struct(i.alias("i"), F.aggregate("levels", none, longer).alias("found"))
+
+    def complete(x: Column) -> Column:
+        line = F.get("lines", x["i"] + x["found"]["n"])
+        # A single line is the same run both ways.
+        return (x["found"]["size"] + line["size"] >= least) & (F.col("ahead") | (x["found"]["n"] > 0))
 
     def placed(x: Column) -> Column:
-        first = x["i"] if ahead else x["i"] + 1 - x["found"]["n"]
-        after = first + x["found"]["n"]
-        end = F.get(lines, after - 1)["place"] + 1
-        following = F.coalesce(F.get(lines, after)["place"], end)
-        return F.struct(x["found"]["run"].alias("run"), F.get(lines, first)["place"].alias("first"), end.alias("end"), following.alias("next"))
+        near, far = F.get("lines", x["i"]), F.get("lines", x["i"] + x["found"]["n"])
+        first = F.when(F.col("ahead"), near["place"]).otherwise(far["place"])
+        end = F.when(F.col("ahead"), far["place"]).otherwise(near["place"]) + 1
+        after = F.when(F.col("ahead"), x["i"] + x["found"]["n"] + 1).otherwise(x["i"] - 1)
+        run = F.xxhash64("ahead", x["found"]["name"], far["hash"])
+        return F.struct(run.alias("run"), first.alias("first"), end.alias("end"), F.coalesce(F.get("lines", after)["place"], end).alias("next"))
 
-    # A single line is the same run both ways.
-    enough = F.filter(F.transform(lines, shortest), lambda x: (x["found"]["size"] >= least) & (x["found"]["n"] > (0 if ahead else 1)))
-    return F.transform(enough, placed)
+    return F.transform(F.filter(F.transform("lines", shortest), complete), placed)
 
 
 def repeated_runs(documents: DataFrame, min_lines: int | None = None, min_words: int = MIN_WORDS) -> DataFrame:
@@ -71,7 +102,8 @@ def repeated_runs(documents: DataFrame, min_lines: int | None = None, min_words:
 
     lines = F.filter(F.transform(F.split("text", "\n"), line), lambda x: x["size"] > 0)
     rows = documents.where("doc_id is not null and text is not null").select("doc_id", lines.alias("lines"))
-    runs = rows.select("doc_id", F.inline(F.concat(*[_runs(F.col("lines"), least, ahead) for ahead in (True, False)])))
+    both = F.array(F.struct(F.lit(True).alias("ahead"), "lines"), F.struct(F.lit(False).alias("ahead"), F.reverse("lines").alias("lines")))
+    runs = _with_levels(rows.select("doc_id", F.inline(both)), least).select("doc_id", F.inline(_runs(least)))
     runs = stage(_repeated(stage(runs, "line-runs"), "run"), "repeated-runs")
     start = runs.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("start"))
     later = runs.join(stage(start, "run-starts"), "run").where(F.struct("doc_id", "first") > F.col("start"))

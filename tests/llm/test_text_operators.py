@@ -6,6 +6,7 @@ import math
 import os
 import re
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,6 +148,32 @@ def test_repeated_line_runs_match_a_plain_search(spark, min_lines):
     assert {r.doc_id: (r.text, r.n_lines, r.n_deleted) for r in got} == wanted
 
 
+def test_repeated_runs_of_enough_words_match_a_plain_search(spark):
+    random = Random(5)
+    kinds = ["", "--", "a", "b c", "d e f g", "h i j k l m n", "o p"]
+    texts = ["\n".join(random.choices(kinds, k=random.randrange(1, 40))) for _ in range(40)]
+    seen, wanted = set(), {}
+    for i, text in enumerate(texts, 1):
+        lines = text.split("\n")
+        sizes = [len(re.findall("[a-z]+", x)) for x in lines]
+        places = [p for p, size in enumerate(sizes) if size]
+        gone = set()
+        for a in range(len(places)):
+            found = []
+            for b in range(a, len(places)):
+                run = tuple(lines[p] for p in places[a : b + 1])
+                if sum(sizes[p] for p in places[a : b + 1]) >= 9:
+                    gone.update(range(places[a], places[b] + 1) if run in seen else ())
+                    found.append(run)
+            seen.update(found)
+        # Blank lines between deleted ones go too.
+        ends = [(a, b) for a, b in zip(places, places[1:]) if a in gone and b in gone]
+        gone.update(p for a, b in ends for p in range(a, b))
+        wanted[i] = "\n".join(x for p, x in enumerate(lines) if p not in gone)
+    got = line_runs.drop_repeated_lines(rows_of(spark, texts), min_words=9).collect()
+    assert {r.doc_id: r.text for r in got} == wanted
+
+
 def test_repeated_lines_count_by_words(spark):
     long = " ".join(f"w{i}" for i in range(55))
     five = [f"{c} two three four five" for c in "abcde"]
