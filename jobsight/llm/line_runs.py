@@ -54,36 +54,38 @@ def _with_levels(rows: DataFrame, least: int) -> DataFrame:
     return rows.drop("level")
 
 
-def _runs(least: int) -> Column:
-    """(run, first, end, next) of the shortest run of size ``least`` from every line of ``lines``.
+def _runs(least: int, ahead: bool) -> Column:
+    """(run, first, end, next) of the shortest run of size ``least`` from every line, or up to it.
 
     Levels are tried from the longest down, and taken while the run stays too
     small; one more line completes it.  ``next`` is the place of the compared line
-    after the run.  Where ``ahead`` is false, lines are in reverse order.
+    after the run.
     """
 
-    def shortest(_: Column, i: Column) -> Column:
+    def shortest(line: Column, i: Column) -> Column:
         def longer(run: Column, level: Column) -> Column:
-            more = F.get(level["at"], i + run["n"])
+            more = F.get(level["at"], i + run["n"] if ahead else i + 1 - run["n"] - level["n"])
             size = run["size"] + more["size"]
             taken = F.struct((run["n"] + level["n"]).alias("n"), size.alias("size"), F.xxhash64(run["name"], more["name"]).alias("name"))
             return F.when(size < least, taken).otherwise(run)
 
         none = F.struct(F.lit(0).alias("n"), F.lit(0).alias("size"), F.lit(0).cast("long").alias("name"))
-        return F.struct(i.alias("i"), F.aggregate("levels", none, longer).alias("found"))
+        found = F.when(line["size"] >= least, none).otherwise(F.aggregate("levels", none, longer))
+        return F.struct(i.alias("i"), found.alias("found"))
+
+    def last(x: Column) -> Column:
+        return x["i"] + x["found"]["n"] if ahead else x["i"] - x["found"]["n"]
 
     def complete(x: Column) -> Column:
-        line = F.get("lines", x["i"] + x["found"]["n"])
         # A single line is the same run both ways.
-        return (x["found"]["size"] + line["size"] >= least) & (F.col("ahead") | (x["found"]["n"] > 0))
+        return (x["found"]["size"] + F.get("lines", last(x))["size"] >= least) & (x["found"]["n"] > (-1 if ahead else 0))
 
     def placed(x: Column) -> Column:
-        near, far = F.get("lines", x["i"]), F.get("lines", x["i"] + x["found"]["n"])
-        first = F.when(F.col("ahead"), near["place"]).otherwise(far["place"])
-        end = F.when(F.col("ahead"), far["place"]).otherwise(near["place"]) + 1
-        after = F.when(F.col("ahead"), x["i"] + x["found"]["n"] + 1).otherwise(x["i"] - 1)
-        run = F.xxhash64("ahead", x["found"]["name"], far["hash"])
-        return F.struct(run.alias("run"), first.alias("first"), end.alias("end"), F.coalesce(F.get("lines", after)["place"], end).alias("next"))
+        low, high = (x["i"], last(x)) if ahead else (last(x), x["i"])
+        run = F.xxhash64(F.lit(ahead), x["found"]["name"], F.get("lines", last(x))["hash"])
+        end = F.get("lines", high)["place"] + 1
+        following = F.coalesce(F.get("lines", high + 1)["place"], end)
+        return F.struct(run.alias("run"), F.get("lines", low)["place"].alias("first"), end.alias("end"), following.alias("next"))
 
     return F.transform(F.filter(F.transform("lines", shortest), complete), placed)
 
@@ -102,8 +104,7 @@ def repeated_runs(documents: DataFrame, min_lines: int | None = None, min_words:
 
     lines = F.filter(F.transform(F.split("text", "\n"), line), lambda x: x["size"] > 0)
     rows = documents.where("doc_id is not null and text is not null").select("doc_id", lines.alias("lines"))
-    both = F.array(F.struct(F.lit(True).alias("ahead"), "lines"), F.struct(F.lit(False).alias("ahead"), F.reverse("lines").alias("lines")))
-    runs = _with_levels(rows.select("doc_id", F.inline(both)), least).select("doc_id", F.inline(_runs(least)))
+    runs = _with_levels(rows, least).select("doc_id", F.inline(F.concat(_runs(least, True), _runs(least, False))))
     runs = stage(_repeated(stage(runs, "line-runs"), "run"), "repeated-runs")
     start = runs.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("start"))
     later = runs.join(stage(start, "run-starts"), "run").where(F.struct("doc_id", "first") > F.col("start"))
